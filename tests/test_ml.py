@@ -95,8 +95,11 @@ def test_word2vec_mean_law(spark, sf_small):
 
     import numpy as np
 
+    import os
+
     out = {r.report_id: r.vector for r in jobs.report_word2vec_vectors(spark, sf_small).collect()}
-    folder = sorted(glob.glob(f"{jobs.run_folder(spark, 'report_word2vec_vectors').rsplit('/', 1)[0]}/*/word_vectors"))[-1]
+    runs = glob.glob(f"{jobs.run_folder(spark, 'report_word2vec_vectors').rsplit('/', 1)[0]}/*/word_vectors")
+    folder = max(runs, key=os.path.getmtime)
     words = {r.word: r.vector.toArray() for r in spark.read.parquet(folder).collect()}
     reports = jobs.read_table(spark, sf_small, "fault_reports").filter(F.col("report_text").isNotNull())
     tokens = reports.select("report_id", jobs.space_tokens("report_text").alias("t")).collect()

@@ -100,8 +100,8 @@ def silhouette(df: DataFrame, features: str, cluster: str) -> float:
 
 
 def kmeans(k: int, seed: int, features: str = "features", max_iter: int = 100) -> KMeans:
-    """K-means run to convergence (zero tolerance, bounded iterations)."""
-    return KMeans(k=k, seed=seed, featuresCol=features, predictionCol="cluster", maxIter=max_iter, tol=0.0)
+    """K-means run to convergence (centres moving less than 1e-9, bounded iterations)."""
+    return KMeans(k=k, seed=seed, featuresCol=features, predictionCol="cluster", maxIter=max_iter, tol=1e-9)
 
 
 def word2vec(tokens: str, size: int, min_count: int, seed: int, partitions: int) -> Word2Vec:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.parsing import PLAIN_DECIMAL, strip_ws
 
 _DECIMAL_BODY = PLAIN_DECIMAL[1:-1]
-_PAIR = rf"^[0-9]+:{_DECIMAL_BODY}$"
+# A whole line: a decimal label, then single-space separated ``index:value`` pairs.
+_LINE = rf"^{_DECIMAL_BODY}( [0-9]+:{_DECIMAL_BODY})*$"
 
 
 def parse_libsvm_lines(lines: DataFrame, num_features: int, col: str = "line") -> DataFrame:
@@ -23,19 +24,20 @@ def parse_libsvm_lines(lines: DataFrame, num_features: int, col: str = "line") -
 
     Valid: the trimmed line is a decimal label followed by single-space
     separated pairs, 1-based indices strictly increasing within
-    ``1..num_features``, decimal values. Indices are returned 0-based.
+    ``1..num_features``, decimal values. Indices are returned 0-based. The
+    shape is checked by one anchored pattern and the fields are pulled out
+    with ``regexp_extract_all``.
     """
-    tokens = F.split(strip_ws(col), " ", -1)
-    label_text = F.get(tokens, F.lit(0))
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    pairs_ok = F.forall(pairs, lambda p: p.rlike(_PAIR))
-    idx = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
-    vals = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double"))
-    in_range = F.forall(idx, lambda i: i.isNotNull() & (i >= 1) & (i <= num_features))
+    text = strip_ws(col)
+    label_text = F.substring_index(text, " ", 1)
+    idx = F.regexp_extract_all(text, F.lit(r" ([0-9]+):"), 1).try_cast("array<int>")
+    vals = F.regexp_extract_all(text, F.lit(rf":({_DECIMAL_BODY})"), 1).try_cast("array<double>")
+    in_range = (F.size(idx) == 0) | ((F.array_min(idx) >= 1) & (F.array_max(idx) <= num_features))
     increasing = (F.array_sort(idx) == idx) & (F.size(F.array_distinct(idx)) == F.size(idx))
-    valid = label_text.rlike(PLAIN_DECIMAL) & pairs_ok & in_range & increasing
-    valid = F.coalesce(valid, F.lit(False))
-    return lines.withColumn("_valid", valid).select(
+    shaped = text.rlike(_LINE)
+    valid = F.coalesce(shaped & ~F.exists(idx, lambda i: i.isNull()) & in_range & increasing, F.lit(False))
+    parsed = lines.withColumn("_valid", valid)
+    return parsed.select(
         "*",
         F.when(valid, label_text.try_cast("double")).alias("label"),
         F.lit(num_features).cast("int").alias("size"),
@@ -45,13 +47,18 @@ def parse_libsvm_lines(lines: DataFrame, num_features: int, col: str = "line") -
 
 
 def dense_array(indices: Column | str, values: Column | str, size: int) -> Column:
-    """A ``size``-long array<double> with ``values`` at ``indices`` and 0 elsewhere."""
-    lookup = F.map_from_arrays(F.col(indices) if isinstance(indices, str) else indices,
-                               F.col(values) if isinstance(values, str) else values)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)),
-    )
+    """A ``size``-long array<double> with ``values`` at ``indices`` and 0 elsewhere.
+
+    Apply it to stored arrays: inside the lambda every reference to
+    ``indices`` and ``values`` is evaluated again.
+    """
+    idx = F.col(indices) if isinstance(indices, str) else indices
+    vals = F.col(values) if isinstance(values, str) else values
+    def at(i: Column) -> Column:
+        pos = F.array_position(idx, i).cast("int")
+        return F.coalesce(F.when(pos > 0, F.element_at(vals, pos)), F.lit(0.0))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), at)
 
 
 def with_dense_features(parsed: DataFrame, size: int, out: str = "features") -> DataFrame:

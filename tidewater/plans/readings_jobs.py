@@ -81,9 +81,15 @@ FROM {_DISTINCT_READINGS}
 
 
 def readings_load_observed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean table and report totals gathered during that same write."""
+    """Write the clean table and report totals gathered during that same write.
+
+    The observed write runs in a child session of the same context: a
+    session that has used an ``Observation`` keeps a listener that later
+    MLlib closures would capture and fail to serialize.
+    """
     folder = run_folder(spark, "readings_load_observed_totals")
-    clean = ops.clean_readings(read_table(spark, data_dir, "readings"))
+    writer_session = spark.newSession()
+    clean = ops.clean_readings(read_table(writer_session, data_dir, "readings"))
     totals = Observation("clean_load_totals")
     observed = clean.observe(
         totals,
