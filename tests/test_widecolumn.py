@@ -155,3 +155,18 @@ def test_row_delete_then_put_is_visible(spark):
     ]
     got = [tuple(r) for r in wide.replay_mutations(spark.createDataFrame(ops, OPS_SCHEMA)).collect()]
     assert got == [("k", "info", "q", 5, "new")]
+
+
+def test_to_cells_round_trip(spark):
+    wide_rows = spark.createDataFrame(
+        [("d1", 1.5, None, "x"), ("d2", None, 2.0, None)], "device string, t double, hn double, note string"
+    )
+    cells = wide.to_cells(wide_rows, "device", {"metric": ["t", "hn"], "meta": ["note"]}, 1000)
+    got = sorted(tuple(r) for r in cells.collect())
+    assert got == [
+        ("d1", "meta", "note", 1000, "x"),
+        ("d1", "metric", "t", 1000, "1.5"),
+        ("d2", "metric", "hn", 1000, "2.0"),
+    ]
+    back = wide.to_table(cells, "metric", ["t", "hn"]).orderBy("row_key").collect()
+    assert [tuple(r) for r in back] == [("d1", "1.5", None), ("d2", None, "2.0")]

@@ -128,6 +128,26 @@ def replay_mutations(ops: DataFrame, schema: WideSchema | None = None) -> DataFr
     return ordered.mapInPandas(_replay_sorted(schema.max_versions), CELL_SCHEMA)
 
 
+def to_cells(df: DataFrame, key: str, families: dict[str, list[str]], ts) -> DataFrame:
+    """Cells of a wide table from an ordinary one: one cell per non-null value.
+
+    ``families`` maps each family to the columns it holds; column names become
+    qualifiers and values are stored as text with time ``ts`` (a column or an
+    epoch-millisecond literal fixed once for the whole call).
+    """
+    ts_col = ts if not isinstance(ts, int) else F.lit(ts)
+    entries = [
+        F.struct(F.lit(fam).alias("family"), F.lit(c).alias("qualifier"), F.col(c).cast("string").alias("value"))
+        for fam, cols in families.items()
+        for c in cols
+    ]
+    return (
+        df.select(F.col(key).cast("string").alias("row_key"), ts_col.cast("bigint").alias("ts"), F.explode(F.array(*entries)).alias("c"))
+        .filter(F.col("c.value").isNotNull())
+        .select("row_key", "c.family", "c.qualifier", "ts", "c.value")
+    )
+
+
 # --------------------------------------------------------------------------
 # Reads
 # --------------------------------------------------------------------------

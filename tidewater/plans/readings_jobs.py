@@ -288,7 +288,11 @@ def correlation_pearson_spearman(spark: SparkSession, data_dir: str) -> DataFram
         )
         .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     )
-    return pearson_spearman(pairs, "x", "y")
+    # Both coefficients read the pairs; storing them once keeps the readings
+    # pipeline from running twice.
+    path = posixpath.join(run_folder(spark, "correlation_pearson_spearman"), "pairs")
+    pairs.write.mode("overwrite").parquet(path)
+    return pearson_spearman(spark.read.parquet(path), "x", "y")
 
 
 CORRELATION_PEARSON_SPEARMAN_SQL = f"""
