@@ -24,6 +24,7 @@ def test_job_matches_sql(spark, request, which, job, sql):
 
 
 def test_member_parse_edge_cases(spark):
+    # Made-up member lines for the test, including malformed ones.
     lines = spark.createDataFrame(
         [
             (1, "1 Ana F 23 "),
@@ -43,6 +44,7 @@ def test_member_parse_edge_cases(spark):
 
 
 def test_json_classify_edge_cases(spark, tmp_path):
+    # Made-up documents for the test, including malformed JSON.
     docs = spark.createDataFrame(
         [(1, ' {"a": 1, "a": 2} '), (2, "null"), (3, ""), (4, '{"a": 1'), (5, "[1]"), (6, '{"A": 1, "a": 2}')],
         "record_id long, json string",

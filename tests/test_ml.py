@@ -29,6 +29,7 @@ def test_job_matches_sql(spark, request, which, job, sql):
 def test_libsvm_parse_edge_cases(spark):
     from tidewater.operators.vectors import parse_libsvm_lines
 
+    # Made-up vector lines for the test, including malformed ones.
     lines = spark.createDataFrame(
         [(1, "1 1:0.5 3:2 "), (2, "0.0"), (3, ""), (4, "1 3:1 2:1"), (5, "1 21:1"), (6, "# c"), (7, "1 2:1  3:1"),
          (8, "x 1:1"), (9, "1 0:1")],

@@ -39,6 +39,7 @@ def test_word_count_order_is_total(spark, sf_small):
 def test_space_tokens_edge_cases(spark):
     from tidewater.operators.relational import word_count
 
+    # Made-up lines for the test.
     lines = spark.createDataFrame(
         [("",), ("   ",), (" a  b ",), ("a\tb a",), ("Ñu 😀 ñu",)], "line string"
     )
