@@ -170,3 +170,22 @@ def test_to_cells_round_trip(spark):
     ]
     back = wide.to_table(cells, "metric", ["t", "hn"]).orderBy("row_key").collect()
     assert [tuple(r) for r in back] == [("d1", "1.5", None), ("d2", None, "2.0")]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_segments_across_many_chunks(spark, monkeypatch, seed):
+    # Made-up operations; a small chunk makes delete numbering span many chunks.
+    monkeypatch.setattr(wide, "SEGMENT_CHUNK", 37)
+    rnd = random.Random(seed)
+    ops = []
+    for op_id in range(1, 800):
+        kind = rnd.choices(["put", "delete_column", "delete_family"], [60, 35, 5])[0]
+        qual = rnd.choice(["a", "b"])
+        if kind == "put":
+            ops.append((op_id, kind, "hot", "metric", qual, rnd.randint(1, 12), f"v{op_id}"))
+        elif kind == "delete_column":
+            ops.append((op_id, kind, "hot", "metric", qual, None, None))
+        else:
+            ops.append((op_id, kind, "hot", "metric", None, None, None))
+    df = spark.createDataFrame(ops, OPS_SCHEMA).repartition(4)
+    assert_same_rows(wide.replay_mutations(df).collect(), model_replay(ops), context="chunked replay")

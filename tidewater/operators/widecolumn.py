@@ -6,12 +6,13 @@ timestamped versions. Every operation is a function from cell DataFrames to
 cell DataFrames; persisted tables are Parquet partitioned by family and
 sorted by row key, so key-range scans prune files.
 
-Replaying a mutation log works in two steps. Row and family deletes wipe
-every version before them, so for each cell only the puts and column deletes
-after its last wipe matter; that cut is an aggregation and a join. What is
-left of each cell is replayed in write order by a streaming pass over data
-partitioned by cell and sorted by ``op_id``: the state of one cell is at most
-``max_versions`` entries, so memory stays constant whatever a cell's history.
+Replaying a mutation log works in steps. Row and family deletes wipe every
+version before them, so for each cell only the puts and column deletes after
+its last wipe matter; that cut is an aggregation and a join. Column deletes
+split a cell's history into segments; within a segment only the newest puts
+matter, found by partial aggregation. Cells without column deletes are
+finished there; cells with deletes are folded in write order over a handful
+of items per delete, streaming with constant memory per cell.
 """
 
 from __future__ import annotations
@@ -63,8 +64,17 @@ def well_formed_ops(ops: DataFrame) -> DataFrame:
     return ops.filter(F.coalesce(ok, F.lit(False)))
 
 
-def _replay_sorted(max_versions: int):
-    """Per-partition replay over rows sorted by cell and write order."""
+# Write-order ids per chunk when numbering delete segments: a window never
+# holds more than one chunk of one cell.
+SEGMENT_CHUNK = 1_000_000
+
+
+def _fold_segments(max_versions: int):
+    """Per-partition fold over reduced items sorted by cell, segment and kind.
+
+    Items of kind 0 are the newest puts of a segment, kind 1 the column
+    delete that closes it.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
@@ -77,14 +87,14 @@ def _replay_sorted(max_versions: int):
                     out.append((*current, ts, value))
 
         for batch in batches:
-            for row_key, family, qualifier, op, ts, value in zip(
-                batch["row_key"], batch["family"], batch["qualifier"], batch["op"], batch["ts"], batch["value"]
+            for row_key, family, qualifier, kind, ts, value in zip(
+                batch["row_key"], batch["family"], batch["qualifier"], batch["kind"], batch["ts"], batch["value"]
             ):
                 key = (row_key, family, qualifier)
                 if key != current:
                     flush()
                     current, versions = key, {}
-                if op == "put":
+                if kind == 0:
                     versions[int(ts)] = value
                     if len(versions) > max_versions:
                         del versions[min(versions)]
@@ -100,6 +110,69 @@ def _replay_sorted(max_versions: int):
     return run
 
 
+def _newest_per_group(puts: DataFrame, group: list[str], n: int) -> DataFrame:
+    """The ``n`` greatest ``ts`` per group; at equal ``ts`` the latest write wins.
+
+    Both steps reduce before shuffling: ``max_by`` aggregates partially and
+    the row-number limit is applied per partition before the exchange.
+    """
+    per_ts = puts.groupBy(*group, "ts").agg(F.max_by("value", "op_id").alias("value"))
+    w = Window.partitionBy(*group).orderBy(F.desc("ts"))
+    return per_ts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n).drop("_rank")
+
+
+def _with_segments(cell_ops: DataFrame) -> DataFrame:
+    """Number each operation by the column deletes before it in its cell.
+
+    A two-level prefix count: deletes are counted per cell and chunk of
+    write order, summed over earlier chunks, and counted within the chunk.
+    """
+    is_delete = (F.col("op") == "delete_column").cast("int")
+    chunked = cell_ops.withColumn("_chunk", F.floor(F.col("op_id") / F.lit(SEGMENT_CHUNK)))
+    per_chunk = chunked.groupBy(*CELL_KEY, "_chunk").agg(F.sum(is_delete).alias("_chunk_deletes"))
+    earlier = Window.partitionBy(*CELL_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(
+        *CELL_KEY, "_chunk", F.coalesce(F.sum("_chunk_deletes").over(earlier), F.lit(0)).alias("_before_chunk")
+    )
+    local = Window.partitionBy(*CELL_KEY, "_chunk").orderBy("op_id").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = chunked.withColumn("_before_local", F.coalesce(F.sum(is_delete).over(local), F.lit(0)))
+    return numbered.join(offsets, [*CELL_KEY, "_chunk"]).select(
+        *CELL_KEY, "op_id", "op", "ts", "value", (F.col("_before_chunk") + F.col("_before_local")).alias("segment")
+    )
+
+
+def _fold_cells(cell_ops: DataFrame, max_versions: int) -> DataFrame:
+    """Retained versions from the puts and column deletes after each cell's last wipe.
+
+    Between two column deletes only the newest ``max_versions`` puts of a
+    segment can matter, because keeping the newest versions of a union
+    equals keeping the newest of each part. A cell without column deletes is
+    therefore just its newest puts; only cells with deletes are folded in
+    write order, over at most ``max_versions + 1`` items per delete.
+    """
+    segmented = _with_segments(cell_ops)
+    puts = segmented.filter(F.col("op") == "put")
+    deletes = segmented.filter(F.col("op") == "delete_column").select(*CELL_KEY, "segment")
+    cells_with_deletes = deletes.select(*CELL_KEY).distinct()
+
+    without = _newest_per_group(puts.join(cells_with_deletes, CELL_KEY, "left_anti"), CELL_KEY, max_versions)
+    newest = _newest_per_group(
+        puts.join(cells_with_deletes, CELL_KEY, "left_semi"), [*CELL_KEY, "segment"], max_versions
+    )
+    items = newest.select(*CELL_KEY, "segment", F.lit(0).alias("kind"), "ts", "value").unionByName(
+        deletes.select(
+            *CELL_KEY,
+            "segment",
+            F.lit(1).alias("kind"),
+            F.lit(None).cast("bigint").alias("ts"),
+            F.lit(None).cast("string").alias("value"),
+        )
+    )
+    ordered = items.repartition(*CELL_KEY).sortWithinPartitions(*CELL_KEY, "segment", "kind")
+    folded = ordered.mapInPandas(_fold_segments(max_versions), CELL_SCHEMA)
+    return without.select(*CELL_COLUMNS).unionByName(folded)
+
+
 def replay_mutations(ops: DataFrame, schema: WideSchema | None = None) -> DataFrame:
     """Apply a mutation log in ``op_id`` order; return every retained version.
 
@@ -124,8 +197,7 @@ def replay_mutations(ops: DataFrame, schema: WideSchema | None = None) -> DataFr
         .filter(F.col("op_id") > last_wipe)
         .select("row_key", "family", "qualifier", "op_id", "op", "ts", "value")
     )
-    ordered = cell_ops.repartition(*CELL_KEY).sortWithinPartitions(*CELL_KEY, "op_id")
-    return ordered.mapInPandas(_replay_sorted(schema.max_versions), CELL_SCHEMA)
+    return _fold_cells(cell_ops, schema.max_versions)
 
 
 def to_cells(df: DataFrame, key: str, families: dict[str, list[str]], ts) -> DataFrame:
