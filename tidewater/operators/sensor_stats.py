@@ -137,6 +137,26 @@ def range_report(cells: DataFrame) -> DataFrame:
     )
 
 
+def statistics_table(cells: DataFrame) -> DataFrame:
+    """Decode statistics cells into one typed row per row key.
+
+    Columns: ``row_key``, ``devid`` and, for each metric, its maximum,
+    minimum (double) and count (bigint); an absent cell is null.
+    """
+    qualifiers = ["devid"] + [f"{m}{s}" for m in SENSOR_METRICS for s in ("max", "min", "count")]
+    wide = cells.filter(F.col("qualifier").isin(qualifiers)).groupBy("row_key").agg(
+        *[F.max(F.when(F.col("qualifier") == q, F.col("value"))).alias(q) for q in qualifiers]
+    )
+    typed = [F.col("row_key"), F.col("devid")]
+    for m in SENSOR_METRICS:
+        typed += [
+            F.col(f"{m}max").try_cast("double").alias(f"{m}max"),
+            F.col(f"{m}min").try_cast("double").alias(f"{m}min"),
+            F.col(f"{m}count").try_cast("bigint").alias(f"{m}count"),
+        ]
+    return wide.select(*typed)
+
+
 def key_bounds(device_type: str, day: int) -> tuple[str, str]:
     """Scan bounds covering every device id of one type and day."""
     prefix = f"{device_type}_{day:08d}_"

@@ -269,6 +269,37 @@ WHERE k.row_key >= '3001_20260311_0000000000000000' AND k.row_key < '3001_202603
 """
 
 
+def sensor_statistics_table(spark: SparkSession, data_dir: str, month: int = 202603) -> DataFrame:
+    """One month's statistics cells decoded into a typed table, one row per row key."""
+    folder = run_folder(spark, "sensor_statistics_table")
+    path = sensor_stats.cells_path(folder)
+    cells = sensor_stats.sensor_statistics_cells(read_table(spark, data_dir, "readings"))
+    sensor_stats.write_monthly_cells(cells, path)
+    month_cells = spark.read.parquet(path).filter(F.col("table_name") == f"sensor_statistics_{month}")
+    return sensor_stats.statistics_table(month_cells)
+
+
+SENSOR_STATISTICS_TABLE_SQL = f"""
+WITH r AS ({_SENSOR_GROUPS}),
+keys AS (SELECT DISTINCT device_type, day, device_id FROM r WHERE day // 100 = 202603),
+g AS (
+  SELECT device_type, day, device_id, metric, max(v) AS vmax, min(v) AS vmin, count(v) AS vcount
+  FROM r WHERE v IS NOT NULL AND day // 100 = 202603 GROUP BY ALL
+)
+SELECT k.device_type || '_' || CAST(k.day AS VARCHAR) || '_' || k.device_id AS row_key, k.device_id AS devid,
+       max(vmax) FILTER (WHERE metric = 't') AS tmax, max(vmin) FILTER (WHERE metric = 't') AS tmin,
+       max(vcount) FILTER (WHERE metric = 't') AS tcount,
+       max(vmax) FILTER (WHERE metric = 'hn') AS hnmax, max(vmin) FILTER (WHERE metric = 'hn') AS hnmin,
+       max(vcount) FILTER (WHERE metric = 'hn') AS hncount,
+       max(vmax) FILTER (WHERE metric = 'wl') AS wlmax, max(vmin) FILTER (WHERE metric = 'wl') AS wlmin,
+       max(vcount) FILTER (WHERE metric = 'wl') AS wlcount,
+       max(vmax) FILTER (WHERE metric = 'wp') AS wpmax, max(vmin) FILTER (WHERE metric = 'wp') AS wpmin,
+       max(vcount) FILTER (WHERE metric = 'wp') AS wpcount
+FROM keys k LEFT JOIN g USING (device_type, day, device_id)
+GROUP BY k.device_type, k.day, k.device_id
+"""
+
+
 # --------------------------------------------------------------------------
 # Statistics across metrics
 # --------------------------------------------------------------------------
