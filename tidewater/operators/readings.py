@@ -26,10 +26,13 @@ from tidewater.functions.parsing import (
 def distinct_readings(raw: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per ``reading_id``, keeping only ``columns`` (all when None).
 
-    Copies of a reading are identical, so any of them may stand for it.
+    Copies of a reading are identical, so the distinct projected rows are one
+    per reading. Grouping on the projected columns runs as a hash aggregate;
+    keeping the first value of text columns per id would need a sort-based
+    aggregate over all rows.
     """
     cols = list(dict.fromkeys(["reading_id", *(columns or raw.columns)]))
-    return raw.select(*cols).dropDuplicates(["reading_id"])
+    return raw.select(*cols).distinct()
 
 
 def with_clean_fields(df: DataFrame) -> DataFrame:

@@ -27,6 +27,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(total_cores: int, scan_split_mb: int = 256, target_partition_mb: int = 128) -> dict[str, str]:
+    """Settings for a large cluster with ``total_cores`` executor cores.
+
+    Shuffles start with three partitions per core and AQE coalesces them to
+    about ``target_partition_mb`` each, so partitions fit in executor memory
+    whatever the input size; scans split files into ``scan_split_mb`` pieces;
+    a partition several times larger than the median is split as skewed.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(1, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": f"{scan_split_mb}m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * target_partition_mb}m",
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "tidewater",
