@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import strip_ws
@@ -145,7 +145,7 @@ SELECT device_id, list_sort(list(report_id)) AS report_ids, count(*) AS n FROM f
 """
 
 
-def report_category_folder(category) -> "F.Column":
+def report_category_folder(category: Column) -> Column:
     """Folder name of a report category: the trimmed digits, else ``unknown``."""
     trimmed = strip_ws(category)
     return F.when(trimmed.rlike("^[0-9]+$"), trimmed).otherwise(F.lit("unknown"))
