@@ -52,11 +52,34 @@ def normalise(rows, digits: int = 9):
     return sorted(out, key=repr)
 
 
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, rel) for p, q in zip(x, y))
+    return x == y
+
+
 def assert_same_rows(spark_rows, sql_rows, digits: int = 9, context: str = "") -> None:
+    """Equal as multisets; floats equal within a relative ``10**-digits``.
+
+    Rows are paired after sorting on a coarse rounding, then compared with the
+    tolerance, so values near a rounding boundary still pair up.
+    """
+    def keyed(rows):
+        out = []
+        for row in rows:
+            exact = tuple(_norm(v, 17) for v in row)
+            coarse = tuple(_norm(v, 5) for v in row)
+            out.append(((repr(coarse), repr(exact)), exact))
+        return [exact for _, exact in sorted(out, key=lambda kv: kv[0])]
+
+    rel = 10.0 ** (-digits)
+    exact_a, exact_b = keyed(spark_rows), keyed(sql_rows)
+    if len(exact_a) == len(exact_b) and all(_close(x, y, rel) for x, y in zip(exact_a, exact_b)):
+        return
     a = normalise(spark_rows, digits)
     b = normalise(sql_rows, digits)
-    if a == b:
-        return
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:5]
     only_b = [r for r in b if r not in sa][:5]
