@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import day_string, utc_day
@@ -36,59 +36,41 @@ def sensor_statistics_cells(raw: DataFrame) -> DataFrame:
 
     Groups are device type, UTC day and normalised device id. Every group gets
     its ``devid`` cell; each metric with at least one counted value adds
-    ``<m>max``, ``<m>min`` and ``<m>count``. The aggregation is partial per
-    partition, so a device that sends a large share of the rows collapses to a
-    few partial states before the shuffle.
+    ``<m>max``, ``<m>min`` and ``<m>count``. One grouped aggregation computes
+    all metrics with conditional aggregates (partial per partition, so a
+    device with a large share of the rows collapses to a few partial states
+    before the shuffle), and one explode turns each group into its cells.
     """
     readings = with_clean_fields(
         distinct_readings(raw, ["device_id", "device_type", "metric", "reading_ts", "value"])
     )
-    per_metric = (
-        readings.select(
-            "device_type",
-            utc_day("reading_ts").alias("day"),
-            "device_id",
-            F.when(F.col("metric").isin(SENSOR_METRICS), F.col("metric")).alias("metric"),
-            "value_num",
-        )
-        .groupBy("device_type", "day", "device_id", "metric")
-        .agg(
-            F.max("value_num").alias("vmax"),
-            F.min("value_num").alias("vmin"),
-            F.count("value_num").alias("vcount"),
-        )
-    )
+    stats = []
+    for m in SENSOR_METRICS:
+        v = F.when(F.col("metric") == m, F.col("value_num"))
+        stats += [F.max(v).alias(f"{m}max"), F.min(v).alias(f"{m}min"), F.count(v).alias(f"{m}count")]
+    groups = readings.groupBy("device_type", utc_day("reading_ts").alias("day"), "device_id").agg(*stats)
+
+    def cell(qualifier: str, value) -> Column:
+        return F.struct(F.lit(qualifier).alias("q"), value.alias("v"))
+
+    cells = [cell("devid", F.col("device_id"))]
+    for m in SENSOR_METRICS:
+        counted = F.col(f"{m}count") > 0
+        for suffix in ("max", "min", "count"):
+            cells.append(cell(f"{m}{suffix}", F.when(counted, F.col(f"{m}{suffix}").cast("string"))))
     key = sensor_row_key(F.col("device_type"), F.col("day"), F.col("device_id"))
     table_name = F.concat(F.lit("sensor_statistics_"), (F.col("day") / 100).cast("int").cast("string"))
-    metric_cells = per_metric.filter(F.col("metric").isNotNull() & (F.col("vcount") > 0)).select(
-        table_name.alias("table_name"),
-        key.alias("row_key"),
-        F.explode(
-            F.array(
-                F.struct(F.concat(F.col("metric"), F.lit("max")).alias("q"), F.col("vmax").cast("string").alias("v")),
-                F.struct(F.concat(F.col("metric"), F.lit("min")).alias("q"), F.col("vmin").cast("string").alias("v")),
-                F.struct(
-                    F.concat(F.col("metric"), F.lit("count")).alias("q"), F.col("vcount").cast("string").alias("v")
-                ),
-            )
-        ).alias("cell"),
-    )
-    devid_cells = (
-        per_metric.select("device_type", "day", "device_id")
-        .distinct()
+    return (
+        groups.select(table_name.alias("table_name"), key.alias("row_key"), F.explode(F.array(*cells)).alias("cell"))
+        .filter(F.col("cell.v").isNotNull())
         .select(
-            table_name.alias("table_name"),
-            key.alias("row_key"),
-            F.struct(F.lit("devid").alias("q"), F.col("device_id").alias("v")).alias("cell"),
+            "table_name",
+            "row_key",
+            F.lit(STATS_FAMILY).alias("family"),
+            F.col("cell.q").alias("qualifier"),
+            F.col("cell.v").alias("value"),
         )
     )
-    return metric_cells.unionByName(devid_cells).select(
-        "table_name",
-        "row_key",
-        F.lit(STATS_FAMILY).alias("family"),
-        F.col("cell.q").alias("qualifier"),
-        F.col("cell.v").alias("value"),
-    )
 
 
 def write_monthly_cells(cells: DataFrame, path: str) -> None:
