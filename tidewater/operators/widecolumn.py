@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
 CELL_SCHEMA = "row_key string, family string, qualifier string, ts bigint, value string"
@@ -150,7 +152,9 @@ def _fold_cells(cell_ops: DataFrame, max_versions: int) -> DataFrame:
     therefore just its newest puts; only cells with deletes are folded in
     write order, over at most ``max_versions + 1`` items per delete.
     """
-    segmented = _with_segments(cell_ops)
+    # Several branches read the numbered operations; checkpointing writes them
+    # once to the shared checkpoint folder instead of re-deriving them per branch.
+    segmented = _with_segments(cell_ops).checkpoint()
     puts = segmented.filter(F.col("op") == "put")
     deletes = segmented.filter(F.col("op") == "delete_column").select(*CELL_KEY, "segment")
     cells_with_deletes = deletes.select(*CELL_KEY).distinct()
@@ -197,6 +201,9 @@ def replay_mutations(ops: DataFrame, schema: WideSchema | None = None) -> DataFr
         .filter(F.col("op_id") > last_wipe)
         .select("row_key", "family", "qualifier", "op_id", "op", "ts", "value")
     )
+    # The segment numbering reads these operations twice; store them once.
+    checkpoint_root(cell_ops.sparkSession)
+    cell_ops = cell_ops.checkpoint()
     return _fold_cells(cell_ops, schema.max_versions)
 
 
