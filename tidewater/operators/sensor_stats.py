@@ -99,24 +99,31 @@ def scan_cells(spark: SparkSession, path: str, table_name: str, start: str, stop
     ).drop("table_name")
 
 
-def range_report(cells: DataFrame) -> DataFrame:
-    """Per row key: device id, temperature range ``tmax - tmin`` and ``tcount``."""
+# Per row key of scanned statistics cells: the device id, the temperature range
+# (text cells subtracted as numbers; bad text gives null) and the count.
+RANGE_REPORT_QUERY = """
+SELECT row_key, device_id, try_cast(tmax AS DOUBLE) - try_cast(tmin AS DOUBLE) AS t_range,
+       try_cast(tcount AS BIGINT) AS tcount
+FROM (
+  SELECT row_key,
+         max(CASE WHEN qualifier = 'devid' THEN value END) AS device_id,
+         max(CASE WHEN qualifier = 'tmax' THEN value END) AS tmax,
+         max(CASE WHEN qualifier = 'tmin' THEN value END) AS tmin,
+         max(CASE WHEN qualifier = 'tcount' THEN value END) AS tcount
+  FROM {cells}
+  WHERE qualifier IN ('devid', 'tmax', 'tmin', 'tcount')
+  GROUP BY row_key
+)
+"""
 
-    def cell(q: str):
-        return F.max(F.when(F.col("qualifier") == q, F.col("value")))
 
-    pivoted = cells.filter(F.col("qualifier").isin("devid", "tmax", "tmin", "tcount")).groupBy("row_key").agg(
-        cell("devid").alias("device_id"),
-        cell("tmax").alias("tmax"),
-        cell("tmin").alias("tmin"),
-        cell("tcount").alias("tcount"),
-    )
-    return pivoted.select(
-        "row_key",
-        "device_id",
-        (F.col("tmax").try_cast("double") - F.col("tmin").try_cast("double")).alias("t_range"),
-        F.col("tcount").try_cast("bigint").alias("tcount"),
-    )
+def range_report(cells: DataFrame) -> DataFrame:
+    """Per row key: device id, temperature range ``tmax - tmin`` and ``tcount``.
+
+    SQL over the scanned cells, passed as a DataFrame argument so no
+    session-wide view is registered.
+    """
+    return cells.sparkSession.sql(RANGE_REPORT_QUERY, cells=cells)
 
 
 def statistics_table(cells: DataFrame) -> DataFrame:
