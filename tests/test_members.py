@@ -1,4 +1,4 @@
-"""Member and JSON document jobs against their reference SQL."""
+"""Member and JSON document jobs against their equivalent SQL."""
 
 from __future__ import annotations
 

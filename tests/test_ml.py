@@ -1,4 +1,4 @@
-"""Vector statistics against reference SQL; fitted models by their invariants."""
+"""Vector statistics against equivalent SQL; fitted models by their invariants."""
 
 from __future__ import annotations
 

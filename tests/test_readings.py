@@ -1,4 +1,4 @@
-"""Readings jobs against their reference SQL on the small, odd and mid-size tables."""
+"""Readings jobs against their equivalent SQL on the small, odd and mid-size tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Text and file jobs against their reference SQL, plus tokenizer edge cases."""
+"""Text and file jobs against their equivalent SQL, plus tokenizer edge cases."""
 
 from __future__ import annotations
 

@@ -19,7 +19,7 @@ from tidewater.operators import readings as ops
 from tidewater.operators import sensor_stats
 from tidewater.session import read_table, run_folder
 
-# SQL building blocks shared by the reference statements below.
+# SQL building blocks shared by the equivalent SQL statements below.
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 _NUM_RE = r"'[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'"
 _VALUE_NUM = (

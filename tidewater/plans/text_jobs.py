@@ -18,7 +18,7 @@ from tidewater.operators import relational
 from tidewater.session import read_table, run_folder
 from tidewater.sources import files
 
-# DuckDB form of the single-space tokenizer, for the reference statements.
+# DuckDB form of the single-space tokenizer, for the equivalent SQL statements.
 _SPACE_TOKENS_SQL = """CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
      ELSE string_split(rtrim(line, ' '), ' ') END"""
 
