@@ -18,6 +18,7 @@ CASES = [
     (jobs.sensor_statistics_load, jobs.SENSOR_STATISTICS_LOAD_SQL),
     (jobs.sensor_range_report, jobs.SENSOR_RANGE_REPORT_SQL),
     (jobs.sensor_statistics_table, jobs.SENSOR_STATISTICS_TABLE_SQL),
+    (jobs.sensor_month_report, jobs.SENSOR_MONTH_REPORT_SQL),
     (jobs.correlation_pearson_spearman, jobs.CORRELATION_PEARSON_SPEARMAN_SQL),
     (jobs.readings_with_device_area, jobs.READINGS_WITH_DEVICE_AREA_SQL),
     (jobs.devices_current_snapshot, jobs.DEVICES_CURRENT_SNAPSHOT_SQL),

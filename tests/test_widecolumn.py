@@ -189,3 +189,14 @@ def test_segments_across_many_chunks(spark, monkeypatch, seed):
             ops.append((op_id, kind, "hot", "metric", None, None, None))
     df = spark.createDataFrame(ops, OPS_SCHEMA).repartition(4)
     assert_same_rows(wide.replay_mutations(df).collect(), model_replay(ops), context="chunked replay")
+
+
+def test_table_as_of_matches_model_prefix(spark, sf_small):
+    ops = read_table(spark, sf_small, "cell_ops").select(
+        "op_id", "op", "row_key", "family", "qualifier", "ts", "value"
+    )
+    rows = [tuple(r) for r in ops.collect()]
+    cut = int(max(r[0] for r in rows) * 0.5)
+    expected = model_replay([r for r in rows if r[0] <= cut])
+    got = jobs.wide_table_as_of(spark, sf_small).select(*wide.CELL_COLUMNS).collect()
+    assert_same_rows(got, expected, context="as of")

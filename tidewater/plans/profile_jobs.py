@@ -115,3 +115,19 @@ def wide_delete_latest_column(
     stored, _ = wide.read_table(spark, after_path)
     column = stored.filter((F.col("family") == family) & (F.col("qualifier") == qualifier))
     return wide.latest_cells(column).select("row_key", "ts", "value")
+
+
+def wide_table_as_of(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
+    """Retained versions of the profile table after the first part of its mutation log.
+
+    The cut is the op id at ``share`` of the largest op id; only operations up
+    to it are replayed, which gives the table as it stood at that point.
+    """
+    ops = read_table(spark, data_dir, "cell_ops")
+    last = ops.agg(F.max("op_id")).head()[0] or 0
+    cut = int(last * share)
+    path = posixpath.join(run_folder(spark, "wide_table_as_of"), "device_profile")
+    versions = wide.replay_mutations(ops.filter(F.col("op_id") <= cut), PROFILE_SCHEMA)
+    wide.write_table(versions, path, PROFILE_SCHEMA)
+    cells, _ = wide.read_table(spark, path)
+    return cells

@@ -269,6 +269,35 @@ WHERE k.row_key >= '3001_20260311_0000000000000000' AND k.row_key < '3001_202603
 """
 
 
+def sensor_month_report(spark: SparkSession, data_dir: str, month: int = 202603) -> DataFrame:
+    """Temperature range and count for every row key of one month's statistics table.
+
+    The month is a partition of the stored cells, so only that folder is read.
+    """
+    folder = run_folder(spark, "sensor_month_report")
+    path = sensor_stats.cells_path(folder)
+    cells = sensor_stats.sensor_statistics_cells(read_table(spark, data_dir, "readings"))
+    sensor_stats.write_monthly_cells(cells, path)
+    month_cells = spark.read.parquet(path).filter(F.col("table_name") == f"sensor_statistics_{month}")
+    return sensor_stats.range_report(month_cells.drop("table_name"))
+
+
+SENSOR_MONTH_REPORT_SQL = f"""
+WITH r AS ({_SENSOR_GROUPS}),
+keys AS (
+  SELECT DISTINCT device_type, day, device_id,
+         device_type || '_' || CAST(day AS VARCHAR) || '_' || device_id AS row_key
+  FROM r WHERE day // 100 = 202603
+),
+t AS (
+  SELECT device_type, day, device_id, max(v) - min(v) AS t_range, count(v) AS tcount
+  FROM r WHERE day // 100 = 202603 AND metric = 't' AND v IS NOT NULL GROUP BY ALL
+)
+SELECT k.row_key, k.device_id, t.t_range, t.tcount
+FROM keys k LEFT JOIN t USING (device_type, day, device_id)
+"""
+
+
 def sensor_statistics_table(spark: SparkSession, data_dir: str, month: int = 202603) -> DataFrame:
     """One month's statistics cells decoded into a typed table, one row per row key."""
     folder = run_folder(spark, "sensor_statistics_table")
