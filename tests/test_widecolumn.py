@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, check_against_sql, duckdb_over
 from tidewater.operators import widecolumn as wide
 from tidewater.plans import profile_jobs as jobs
 from tidewater.session import read_table
@@ -200,3 +200,25 @@ def test_table_as_of_matches_model_prefix(spark, sf_small):
     expected = model_replay([r for r in rows if r[0] <= cut])
     got = jobs.wide_table_as_of(spark, sf_small).select(*wide.CELL_COLUMNS).collect()
     assert_same_rows(got, expected, context="as of")
+
+
+SQL_JOBS = [
+    "wide_table_replay",
+    "wide_scan_latest",
+    "wide_get_rows",
+    "wide_get_family",
+    "wide_get_column",
+    "wide_get_versions",
+    "wide_scan_range",
+    "wide_to_table",
+    "wide_alter_families",
+    "wide_delete_latest_column",
+]
+
+
+@pytest.mark.parametrize("name", SQL_JOBS)
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_profile_jobs_match_sql_fold(spark, request, which, name):
+    data_dir = request.getfixturevalue(which)
+    sql = getattr(jobs, name.upper() + "_SQL")
+    check_against_sql(getattr(jobs, name)(spark, data_dir), duckdb_over(data_dir), sql, context=name)

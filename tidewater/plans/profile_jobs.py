@@ -16,6 +16,89 @@ from tidewater.operators import widecolumn as wide
 from tidewater.session import read_table, run_folder
 
 PROFILE_SCHEMA = wide.WideSchema(["info", "metric", "meta"], 3)
+
+# The same replay in SQL: operations after each cell's last wipe are folded
+# one step at a time by a recursive query; the state is a list of versions.
+_REPLAY_SQL = """
+WITH RECURSIVE
+ops AS (
+  SELECT * FROM cell_ops
+  WHERE (op = 'put' AND family IS NOT NULL AND qualifier IS NOT NULL AND ts IS NOT NULL)
+     OR (op = 'delete_column' AND family IS NOT NULL AND qualifier IS NOT NULL)
+     OR (op = 'delete_family' AND family IS NOT NULL)
+     OR op = 'delete_row'
+),
+row_wipes AS (SELECT row_key, max(op_id) AS w FROM ops WHERE op = 'delete_row' GROUP BY row_key),
+family_wipes AS (SELECT row_key, family, max(op_id) AS w FROM ops WHERE op = 'delete_family' GROUP BY ALL),
+seq AS (
+  SELECT o.row_key, o.family, o.qualifier, o.op, o.ts, o.value,
+         row_number() OVER (PARTITION BY o.row_key, o.family, o.qualifier ORDER BY o.op_id) AS step
+  FROM ops o
+  LEFT JOIN row_wipes r ON r.row_key = o.row_key
+  LEFT JOIN family_wipes f ON f.row_key = o.row_key AND f.family = o.family
+  WHERE o.op IN ('put', 'delete_column') AND o.op_id > greatest(coalesce(r.w, 0), coalesce(f.w, 0))
+),
+fold(row_key, family, qualifier, step, state) AS (
+  SELECT DISTINCT row_key, family, qualifier, 0, []::STRUCT(ts BIGINT, value VARCHAR)[] FROM seq
+  UNION ALL
+  SELECT f.row_key, f.family, f.qualifier, f.step + 1,
+         CASE WHEN s.op = 'put'
+              THEN list_slice(list_sort(list_append(list_filter(f.state, lambda e: e.ts <> s.ts),
+                                                    {'ts': s.ts, 'value': s.value}), 'DESC'), 1, 3)
+              ELSE list_slice(list_sort(f.state, 'DESC'), 2, 3) END
+  FROM fold f JOIN seq s
+    ON s.row_key = f.row_key AND s.family = f.family AND s.qualifier = f.qualifier AND s.step = f.step + 1
+),
+final AS (
+  SELECT row_key, family, qualifier, state FROM fold
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY step DESC) = 1
+),
+versions AS (
+  SELECT row_key, family, qualifier, v.ts AS ts, v.value AS value
+  FROM (SELECT row_key, family, qualifier, unnest(state) AS v FROM final)
+),
+latest AS (
+  SELECT row_key, family, qualifier, ts, value FROM versions
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) = 1
+),
+report_keys AS (SELECT DISTINCT device_id AS row_key FROM fault_reports)
+"""
+
+WIDE_TABLE_REPLAY_SQL = _REPLAY_SQL + "SELECT row_key, family, qualifier, ts, value FROM versions"
+WIDE_SCAN_LATEST_SQL = _REPLAY_SQL + "SELECT row_key, family, qualifier, ts, value FROM latest"
+WIDE_GET_ROWS_SQL = _REPLAY_SQL + "SELECT * FROM latest WHERE row_key IN (SELECT row_key FROM report_keys)"
+WIDE_GET_FAMILY_SQL = _REPLAY_SQL + (
+    "SELECT row_key, qualifier, ts, value FROM latest "
+    "WHERE family = 'info' AND row_key IN (SELECT row_key FROM report_keys)"
+)
+WIDE_GET_COLUMN_SQL = _REPLAY_SQL + (
+    "SELECT row_key, ts, value FROM latest "
+    "WHERE family = 'metric' AND qualifier = 't' AND row_key IN (SELECT row_key FROM report_keys)"
+)
+WIDE_GET_VERSIONS_SQL = _REPLAY_SQL + (
+    "SELECT row_key, CAST(row_number() OVER (PARTITION BY row_key ORDER BY ts DESC) AS INTEGER) AS version, "
+    "ts, value FROM versions "
+    "WHERE family = 'metric' AND qualifier = 't' AND row_key IN (SELECT row_key FROM report_keys)"
+)
+WIDE_SCAN_RANGE_SQL = _REPLAY_SQL + (
+    "SELECT * FROM latest WHERE row_key >= '4000000000000000' AND row_key < '8000000000000000'"
+)
+WIDE_TO_TABLE_SQL = _REPLAY_SQL + (
+    "SELECT row_key, max(value) FILTER (WHERE qualifier = 't') AS t, max(value) FILTER (WHERE qualifier = 'hn') AS hn, "
+    "max(value) FILTER (WHERE qualifier = 'wl') AS wl, max(value) FILTER (WHERE qualifier = 'wp') AS wp "
+    "FROM latest WHERE family = 'metric' AND qualifier IN ('t', 'hn', 'wl', 'wp') GROUP BY row_key"
+)
+WIDE_ALTER_FAMILIES_SQL = _REPLAY_SQL + "SELECT * FROM versions WHERE family <> 'meta'"
+WIDE_DELETE_LATEST_COLUMN_SQL = _REPLAY_SQL + """,
+t AS (SELECT * FROM versions WHERE family = 'metric' AND qualifier = 't'),
+remaining AS (
+  SELECT * FROM t
+  QUALIFY NOT (row_key IN (SELECT row_key FROM report_keys)
+               AND row_number() OVER (PARTITION BY row_key ORDER BY ts DESC) = 1)
+)
+SELECT row_key, ts, value FROM remaining
+QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY ts DESC) = 1
+"""
 METRIC_QUALIFIERS = ["t", "hn", "wl", "wp"]
 
 
