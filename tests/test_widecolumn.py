@@ -213,6 +213,7 @@ SQL_JOBS = [
     "wide_to_table",
     "wide_alter_families",
     "wide_delete_latest_column",
+    "wide_table_as_of",
 ]
 
 

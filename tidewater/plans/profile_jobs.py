@@ -214,3 +214,11 @@ def wide_table_as_of(spark: SparkSession, data_dir: str, share: float = 0.5) ->
     wide.write_table(versions, path, PROFILE_SCHEMA)
     cells, _ = wide.read_table(spark, path)
     return cells
+
+
+WIDE_TABLE_AS_OF_SQL = _REPLAY_SQL.replace(
+    "SELECT * FROM cell_ops",
+    "SELECT * FROM (SELECT * FROM cell_ops WHERE op_id <= "
+    "(SELECT CAST(floor(max(op_id) * 0.5) AS BIGINT) FROM cell_ops)) AS first_half",
+    1,
+) + "SELECT row_key, family, qualifier, ts, value FROM versions"
