@@ -223,3 +223,27 @@ def test_profile_jobs_match_sql_fold(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     sql = getattr(jobs, name.upper() + "_SQL")
     check_against_sql(getattr(jobs, name)(spark, data_dir), duckdb_over(data_dir), sql, context=name)
+
+
+def test_replay_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up operation lists: two cells of one row, few times, many ties and deletes.
+    op = st.one_of(
+        st.tuples(st.just("put"), st.sampled_from(["a", "b"]), st.integers(1, 5)),
+        st.tuples(st.just("delete_column"), st.sampled_from(["a", "b"]), st.none()),
+        st.tuples(st.just("delete_family"), st.none(), st.none()),
+    )
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(op, min_size=1, max_size=40))
+    def check(seq):
+        ops = []
+        for i, (kind, qual, ts) in enumerate(seq, start=1):
+            value = f"v{i}" if kind == "put" else None
+            ops.append((i, kind, "r", "metric", qual, ts, value))
+        got = wide.replay_mutations(spark.createDataFrame(ops, OPS_SCHEMA)).collect()
+        assert_same_rows(got, model_replay(ops), context="property")
+
+    check()
