@@ -71,3 +71,36 @@ def test_keyed_write_replaces_only_written_keys(spark):
     write_text_by_key(spark.createDataFrame([("a", "three")], "k string, t string"), "k", "t", target)
     back = spark.read.schema("value string, k string").text(target)
     assert sorted((r.k, r.value) for r in back.collect()) == [("a", "three"), ("b", "two")]
+
+
+def test_tokenizers_match_python_on_random_strings(spark):
+    import random
+    import re
+
+    from tidewater.functions.text import code_points, space_tokens, whitespace_tokens
+
+    # Made-up strings mixing spaces, tabs, newlines, letters, accents and emoji.
+    rnd = random.Random(11)
+    alphabet = [" ", " ", "\t", "\n", "\r", "\x0b", "\x0c", "a", "B", "é", "Ñ", "😀", "x"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(600)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", space_tokens("t").alias("s"), whitespace_tokens("t").alias("w"), code_points("t").alias("c"))
+
+    def by_space(t):
+        if t == "":
+            return [""]
+        stripped = t.rstrip(" ")
+        return [] if stripped == "" else stripped.split(" ")
+
+    def by_whitespace(t):
+        low = t.lower()
+        if low == "":
+            return [""]
+        stripped = re.sub(r"[ \t\n\r\f\v]+$", "", low)
+        return [] if stripped == "" else re.split(r"[ \t\n\r\f\v]", stripped)
+
+    for row in got.collect():
+        t = texts[row.i]
+        assert row.s == by_space(t), repr(t)
+        assert row.w == by_whitespace(t), repr(t)
+        assert row.c == list(t), repr(t)
