@@ -54,3 +54,29 @@ def test_range_scan_pushes_bounds(spark, sf_small):
     assert "PushedFilters" in plan and "row_key" in plan.split("PushedFilters")[1]
     assert "PartitionFilters" in plan
     assert scan.filter(F.col("row_key") >= stop).count() == 0
+
+
+def test_time_helpers_ignore_session_time_zone(spark):
+    import datetime as dt
+
+    from tidewater.functions.parsing import utc_day, utc_hour_start, whole_seconds_between
+
+    utc = dt.timezone.utc
+    moments = [dt.datetime(2026, 3, 10, 23, 59, 59, tzinfo=utc), dt.datetime(2026, 3, 11, 0, 30, tzinfo=utc)]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([(m, m + dt.timedelta(seconds=90.5)) for m in moments], "a timestamp, b timestamp")
+        rows = df.select(
+            utc_day("a").alias("day"),
+            utc_hour_start("a").alias("hour"),
+            whole_seconds_between("a", "b").alias("late"),
+            whole_seconds_between("b", "a").alias("early"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [r.day for r in rows] == [20260310, 20260311]
+    hours = [r.hour.replace(tzinfo=None) if r.hour.tzinfo else r.hour for r in rows]
+    expected = [m.replace(minute=0, second=0).astimezone().replace(tzinfo=None) for m in moments]
+    assert hours == expected
+    assert [r.late for r in rows] == [90, 90] and [r.early for r in rows] == [-91, -91]
