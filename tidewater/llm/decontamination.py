@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import words
 from tidewater.llm.common import free_name, stored
-from tidewater.llm.sums import summed
+from tidewater.llm.sums import known, marked
 
 #: Words that a seed looks at (1) and ignores (0).
 MASKS = ("11101101", "110100111", "1100110101")
@@ -43,10 +43,6 @@ def _seeds(found: words.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield inside, words.mix(sums[inside])
 
 
-def _slot(seeds: np.ndarray) -> np.ndarray:
-    return seeds >> np.uint64(64 - FILTER_BITS)
-
-
 def _benchmark_seeds(passages: DataFrame) -> DataFrame:
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,23 +61,14 @@ def _benchmark_seeds(passages: DataFrame) -> DataFrame:
 def _candidates(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """(row_key, text_hash, passage, shift) where a document and a passage share a seed."""
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        marks = np.zeros(1 << FILTER_BITS, np.uint8)
-        for batch in batches:
-            marks[_slot(batch.column(0).to_numpy().view(np.uint64))] = 1
-        return marks
-
-    # A fixed number of bits, whatever the benchmark's size: a fuller filter only lets more seeds through to the join.
-    marks = np.packbits(summed(seeds.select("seed"), mark, 1 << FILTER_BITS, lambda sums: (sums > 0).astype(np.uint8)) > 0)
+    marks = marked(seeds.select("seed"), FILTER_BITS)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in words.chunks(batch.column(2)):
                 found = words.words(chunk, words.PLAIN)
                 for place, seed in _seeds(found):
-                    slot = _slot(seed)
-                    some = (marks[slot >> np.uint64(3)] >> (np.uint8(7) - (slot & np.uint64(7)).astype(np.uint8))) & 1
-                    some = np.flatnonzero(some)
+                    some = np.flatnonzero(known(marks, seed))
                     if not len(some):
                         continue
                     rows = np.searchsorted(found.bounds, place[some], "right") - 1

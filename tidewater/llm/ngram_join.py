@@ -24,16 +24,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tidewater.llm import words
 from tidewater.llm.common import free_name, stored
 from tidewater.llm.components import components
-from tidewater.llm.sums import summed
+from tidewater.llm.sums import known, marked, summed
 
 #: 2 to this power counters hold the shingle counts that set the order.
 COUNTER_BITS = 22
+#: 2 to this power bits tell whose texts a comparison needs.
+FILTER_BITS = 22
+JOB = "ngram_join"
 
 
 class Rule(NamedTuple):
@@ -134,29 +138,40 @@ def _node_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, size: int
             ]
             yield pa.RecordBatch.from_arrays(columns, ["print_a", "print_b", "shingles"])
 
+    # The filter keeps texts that nobody asks for out of the shuffle.
+    marks = marked(nodes.select(F.xxhash64("key")), FILTER_BITS)
+
+    @F.arrow_udf("boolean")
+    def maybe(hashes: pa.Array) -> pa.Array:
+        return pa.array(known(marks, hashes.to_numpy(zero_copy_only=False)))
+
     wanted = nodes.select(F.col("key").alias("wanted")).distinct()
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(maybe(F.xxhash64("key")))
     rows = rows.join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi").select("text")
     found = rows.mapInArrow(sets, "print_a long, print_b long, shingles binary")
     found = nodes.select("node", "print_a", "print_b").join(found, ["print_a", "print_b"])
     return found.select("node", "shingles").dropDuplicates(["node"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (node, near) whose whole sets are similar enough."""
+@F.arrow_udf(LongType())
+def _common(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Sizes of the intersections of two columns of sets."""
+    sets = zip(left, right, strict=True)
+    both = ((np.frombuffer(x.as_buffer(), np.uint64) for x in pair) for pair in sets)
+    return pa.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in both], pa.int64())
 
-    @F.arrow_udf("boolean")
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right, strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pa.array(out, pa.bool_())
 
+def _verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, key: str, text: str, rule: Rule) -> DataFrame:
+    """The pairs (node, near) whose whole sets are similar enough."""
+    pairs = stored(pairs.select("node", "near"), JOB, "pairs")
+    if pairs.isEmpty():
+        return pairs
+    ends = pairs.select("node").union(pairs.select("near")).distinct()
+    sets = stored(_node_sets(docs, key, text, members.join(ends, "node"), rule.size), JOB, "sets")
     near = sets.select(F.col("node").alias("near"), F.col("shingles").alias("other"))
-    both = pairs.select("node", "near").join(sets, "node").join(near, "near")
-    return both.where(linked("shingles", "other")).select("node", "near")
+    both = pairs.join(sets, "node").join(near, "near").withColumn("common", _common("shingles", "other"))
+    union = (F.length("shingles") + F.length("other")) / 8 - F.col("common")
+    return stored(both.where(F.col("common") * 100 >= union * rule.percent).select("node", "near"), JOB, "links")
 
 
 def _open_buckets(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -169,17 +184,28 @@ def _open_buckets(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
     return rows.join(mixed.where("low < high").select("token"), "token")
 
 
+def _least_shared(n_a: Column, n_b: Column, percent: int) -> Column:
+    """How many prefix shingles two sets of these sizes share at least, if they are similar enough.
+
+    They have so many shingles in common that few of either are missing in the
+    other, and the shorter-reaching prefix lies within the other's reach.
+    """
+    overlap = F.ceil((n_a + n_b) * percent / (100 + percent))
+    return overlap - F.ceil(F.greatest(n_a, n_b) * percent / 100) + 1
+
+
 def _hub_pairs(rows: DataFrame, percent: int, shift: float) -> DataFrame:
-    """For every node the hub that it shares most prefix shingles with, if any.
+    """For every node the hub that it shares most prefix shingles with, if they may be similar.
 
     A bucket has a hub for each band of set sizes, so that hub and node can
     reach the similarity; it is the set with most exact copies.
     """
     band = F.floor(F.log("n") / float(-np.log(percent / 100)) + shift)
     rows = rows.withColumn("band", band)
-    hubs = rows.groupBy("token", "band").agg(F.max(F.struct("copies", "node", "component")).alias("hub"))
+    hubs = rows.groupBy("token", "band").agg(F.max(F.struct("copies", "node", "component", F.col("n").alias("size"))).alias("hub"))
     pairs = rows.join(hubs, ["token", "band"]).where("hub.component <> component")
-    counted = pairs.groupBy("node", F.col("hub.node").alias("near")).agg(F.count("*").alias("shared"))
+    counted = pairs.groupBy("node", "n", "hub.node", "hub.size").agg(F.count("*").alias("shared")).toDF("node", "n", "near", "size", "shared")
+    counted = counted.where(F.col("shared") >= _least_shared(F.col("n"), F.col("size"), percent))
     best = counted.groupBy("node").agg(F.max(F.struct("shared", "near")).alias("best"))
     return best.select("node", F.col("best.near").alias("near"))
 
@@ -187,15 +213,17 @@ def _hub_pairs(rows: DataFrame, percent: int, shift: float) -> DataFrame:
 def _all_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Every pair of nodes in different components that can still be similar enough.
 
-    A pair whose first common shingle stands at these places can share no more
-    than the shingles that follow; pairs that can't reach the overlap go.
+    A pair goes if it shares too few prefix shingles, or if too few shingles
+    follow the first one that it shares.
     """
-    left = rows.select("token", *(F.col(c).alias(f"{c}_a") for c in ("place", "node", "n", "component")))
-    right = rows.select("token", *(F.col(c).alias(f"{c}_b") for c in ("place", "node", "n", "component")))
-    most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    enough = most * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
-    pairs = left.join(right, "token").where((F.col("component_a") < F.col("component_b")) & enough)
-    return pairs.select(F.col("node_a").alias("node"), F.col("node_b").alias("near")).distinct()
+    left, right = (rows.select("token", *(F.col(c).alias(c + end) for c in ("place", "node", "n", "component"))) for end in ("_a", "_b"))
+    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    pairs = left.join(right, "token").where((F.col("component_a") < F.col("component_b")) & near)
+    follow = F.max(F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))).alias("follow")
+    counted = pairs.groupBy("node_a", "node_b", "n_a", "n_b").agg(F.count("*").alias("shared"), follow)
+    enough = F.col("follow") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    counted = counted.where(enough & (F.col("shared") >= _least_shared(F.col("n_a"), F.col("n_b"), percent)))
+    return counted.select(F.col("node_a").alias("node"), F.col("node_b").alias("near"))
 
 
 def _labelled(docs: DataFrame, key: str, text: str, rule: Rule) -> DataFrame:
@@ -203,8 +231,7 @@ def _labelled(docs: DataFrame, key: str, text: str, rule: Rule) -> DataFrame:
 
     The first row is the one with the smallest key; null keys come last.
     """
-    job = "ngram_join"
-    signed = stored(signatures(docs, key, text, rule), job, "signatures")
+    signed = stored(signatures(docs, key, text, rule), JOB, "signatures")
     full = signed.where("n > 0")
     sets = full.groupBy("n", "print_a", "print_b", F.xxhash64("prefix").alias("same")).agg(
         F.min(F.struct("row", "key")).alias("first"),
@@ -213,24 +240,22 @@ def _labelled(docs: DataFrame, key: str, text: str, rule: Rule) -> DataFrame:
     )
     sets = sets.select("*", F.col("first.row").alias("node"), F.col("first.key").alias("key")).drop("first")
     groups = sets.groupBy("n", "same").agg(F.min("node").alias("group"))
-    members = stored(sets.join(groups, ["n", "same"]).drop("same"), job, "members")
+    members = stored(sets.join(groups, ["n", "same"]).drop("same"), JOB, "members")
 
-    buckets = stored(_buckets(signed, members), job, "buckets")
-    nodes = members.join(buckets.select("node").distinct(), "node")
-    shingle_sets = stored(_node_sets(docs, key, text, nodes, rule.size), job, "sets")
+    buckets = stored(_buckets(signed, members), JOB, "buckets")
 
     links, labels, shift = None, None, 0.0
     while True:
         rows = _open_buckets(buckets, labels)
-        found = stored(_verified(_hub_pairs(rows, rule.percent, shift), shingle_sets, rule.percent), job, "links")
+        found = _verified(_hub_pairs(rows, rule.percent, shift), members, docs, key, text, rule)
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        labels = stored(components(links, job), job, "labels")
+        labels = stored(components(links, JOB), JOB, "labels")
         shift = 0.5 - shift
-    rest = stored(_verified(_all_pairs(rows, rule.percent), shingle_sets, rule.percent), job, "links")
+    rest = _verified(_all_pairs(rows, rule.percent), members, docs, key, text, rule)
     if not rest.isEmpty():
-        labels = components(rest if links is None else links.union(rest), job)
+        labels = components(rest if links is None else links.union(rest), JOB)
 
     if labels is None:
         named = members.withColumn("component", F.col("node"))
@@ -263,12 +288,12 @@ def keep_one_of_similar(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Rows without shingles all stay. Columns stay as they are.
     """
-    rows = stored(_labelled(docs, key, text, rule), "ngram_join", "rows")
+    rows = stored(_labelled(docs, key, text, rule), JOB, "rows")
     kept = F.col("head").isNull() | (F.col("row") == F.col("head.row"))
     same = rows.groupBy("key", "text_hash").agg(
         F.max(kept).alias("kept"), (F.count("*") > 1).alias("repeated"), F.max("n").alias("n")
     )
-    same = stored(same, "ngram_join", "decisions")
+    same = stored(same, JOB, "decisions")
 
     def those(which: str) -> DataFrame:
         return same.where(which).select(F.col("key").alias(own_key), F.col("text_hash").alias(own_hash))

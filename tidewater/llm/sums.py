@@ -60,3 +60,29 @@ def summed(
         own = _unpacked(kind, data, min(_BLOCK, size - block))
         out[block : block + len(own)] = own
     return out
+
+
+def slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The first ``bits`` bits of 64-bit hashes."""
+    return hashes.view(np.uint64) >> np.uint64(64 - bits)
+
+
+def marked(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A filter of 2 to the power ``bits`` bits that knows every hash in a one-column table.
+
+    Its size is fixed: a fuller filter only lets more strangers through.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        marks = np.zeros(1 << bits, np.uint8)
+        for batch in batches:
+            marks[slots(batch.column(0).to_numpy(zero_copy_only=False), bits)] = 1
+        return marks
+
+    return np.packbits(summed(hashes, mark, 1 << bits, lambda sums: (sums > 0).astype(np.uint8)) > 0)
+
+
+def known(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter may know; it never misses one that it does."""
+    slot = slots(hashes, int(np.log2(len(marks))) + 3)
+    return (marks[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 > 0
