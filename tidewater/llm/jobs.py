@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.llm import decontamination, line_dedup, ngram_join, packing, quality
-from tidewater.session import read_table
+from tidewater.llm import decontamination, html_text, license_scan, line_dedup, ngram_join, packing, quality, quality_rules, toxicity, warc
+from tidewater.session import read_table, run_folder
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +36,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share 85 percent of their four-word shingles."""
     return ngram_join.similar_components(read_table(spark, data_dir, "documents"), rule=ngram_join.Rule(4, 85))
+
+
+def pages_archived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back, with the digest of what was read."""
+    files = warc.write_archives(read_table(spark, data_dir, "pages"), run_folder(spark, "archives"))
+    found = warc.read_archives(files)
+    columns = "payload_bytes", "payload_digest", "record_type"
+    return found.select(F.col("page_key").cast("long").alias("page_id"), *columns, F.col("refers_to").cast("long").alias("refers_to"), "url")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of each kind of toxicity for every document."""
+    return toxicity.toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def licences_stated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document states."""
+    return license_scan.scan(read_table(spark, data_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements, failed rules and verdict of the current policy for every document."""
+    entries = quality_rules.ledger(read_table(spark, data_dir, "documents"))
+    base = quality_rules.passes(quality_rules.POLICIES["base"])
+    measured = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    kept = quality_rules.passes(quality_rules.POLICIES["2"])
+    return entries.select("doc_id", *measured, (~base).alias("base_failed"), (base & kept).alias("kept"), "failures")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.main_text(read_table(spark, data_dir, "pages"))
