@@ -213,17 +213,15 @@ def _hub_pairs(rows: DataFrame, percent: int, shift: float) -> DataFrame:
 def _all_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Every pair of nodes in different components that can still be similar enough.
 
-    A pair goes if it shares too few prefix shingles, or if too few shingles
-    follow the first one that it shares.
+    Two sets with so many shingles in common share one that either has early
+    enough for the others to follow it; a pair without one goes. That depends on
+    both sizes, so it is stricter than the prefixes themselves.
     """
     left, right = (rows.select("token", *(F.col(c).alias(c + end) for c in ("place", "node", "n", "component"))) for end in ("_a", "_b"))
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    pairs = left.join(right, "token").where((F.col("component_a") < F.col("component_b")) & near)
-    follow = F.max(F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))).alias("follow")
-    counted = pairs.groupBy("node_a", "node_b", "n_a", "n_b").agg(F.count("*").alias("shared"), follow)
-    enough = F.col("follow") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
-    counted = counted.where(enough & (F.col("shared") >= _least_shared(F.col("n_a"), F.col("n_b"), percent)))
-    return counted.select(F.col("node_a").alias("node"), F.col("node_b").alias("near"))
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    early = (F.col("n_a") - F.col("place_a") >= overlap) & (F.col("n_b") - F.col("place_b") >= overlap)
+    pairs = left.join(right, "token").where((F.col("component_a") < F.col("component_b")) & early)
+    return pairs.select(F.col("node_a").alias("node"), F.col("node_b").alias("near")).distinct()
 
 
 def _labelled(docs: DataFrame, key: str, text: str, rule: Rule) -> DataFrame:
