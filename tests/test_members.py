@@ -60,3 +60,10 @@ def test_json_classify_edge_cases(spark, tmp_path):
         5: ("other", None),
         6: ("object", 2),
     }
+
+
+def test_json_with_more_than_one_value_fails(spark):
+    texts = ['{"a":1}', '{"a":1} x', "1 2", "{'a':1}", '{"a":"it\'s"}', "[1,2]", "", '{"a":1}, 2', None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, json string")
+    found = jobs.json_fields(df).orderBy("i").collect()
+    assert [r._doc is not None for r in found] == [True, False, False, False, True, True, False, False, False]

@@ -107,7 +107,7 @@ def test_gets_deletes_and_alter(spark, sf_small):
         ranked.append((r[0], n, r[3], r[4]))
     assert_same_rows(jobs.wide_get_versions(spark, sf_small).collect(), ranked, context="get versions")
 
-    in_range = [r for r in latest if jobs.SCAN_START <= r[0] < jobs.SCAN_STOP]
+    in_range = [r for r in latest if "4" <= r[0] < "8"]
     assert_same_rows(jobs.wide_scan_range(spark, sf_small).collect(), in_range, context="scan range")
 
     table = {}
@@ -247,3 +247,15 @@ def test_replay_property(spark):
         assert_same_rows(got, model_replay(ops), context="property")
 
     check()
+
+
+def test_replay_keeps_exact_times_and_the_first_operation(spark):
+    rows = [
+        (0, "put", "r", "info", "a", 9007199254740993, "x"),
+        (1, "put", "r", "info", "a", 9007199254740995, "y"),
+        (2, "delete_column", "r", "info", "a", None, None),
+    ]
+    ops = spark.createDataFrame(rows, "op_id bigint, op string, row_key string, family string, qualifier string, ts bigint, value string")
+    from tidewater.operators.widecolumn import replay_mutations
+
+    assert [(r.ts, r.value) for r in replay_mutations(ops).collect()] == [(9007199254740993, "x")]

@@ -14,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Correlation
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,9 +86,17 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
 
 
 def pearson_matrix(df: DataFrame, features: str) -> list[list[float | None]]:
-    """Pearson correlation matrix of a vector column; undefined entries are None."""
+    """Pearson correlation matrix of a vector column.
+
+    An entry is None where either dimension is constant, which all are with
+    fewer than two vectors.
+    """
+    found = df.select(Summarizer.metrics("count", "min", "max").summary(df[features]).alias("s")).select("s.*").head()
+    varies = found["max"].toArray() != found["min"].toArray()
+    if found["count"] < 2:
+        return [[None] * len(varies) for _ in varies]
     matrix = Correlation.corr(df, features, "pearson").head()[0].toArray()
-    return [[None if v != v else float(v) for v in row] for row in matrix]
+    return [[float(v) if a and b else None for v, b in zip(row, varies)] for row, a in zip(matrix, varies)]
 
 
 def silhouette(df: DataFrame, features: str, cluster: str) -> float:

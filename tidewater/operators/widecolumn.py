@@ -168,7 +168,8 @@ def _fold_cells(cell_ops: DataFrame, max_versions: int) -> DataFrame:
             *CELL_KEY,
             "segment",
             F.lit(1).alias("kind"),
-            F.lit(None).cast("bigint").alias("ts"),
+            # Not null, as a column with nulls would reach the fold as floats.
+            F.lit(0).cast("bigint").alias("ts"),
             F.lit(None).cast("string").alias("value"),
         )
     )
@@ -193,12 +194,12 @@ def replay_mutations(ops: DataFrame, schema: WideSchema | None = None) -> DataFr
         .groupBy("row_key", "family")
         .agg(F.max("op_id").alias("family_wipe"))
     )
-    last_wipe = F.greatest(F.coalesce("row_wipe", F.lit(0)), F.coalesce("family_wipe", F.lit(0)))
+    last_wipe = F.greatest("row_wipe", "family_wipe")
     cell_ops = (
         ops.filter(F.col("op").isin("put", "delete_column"))
         .join(row_wipes, "row_key", "left")
         .join(family_wipes, ["row_key", "family"], "left")
-        .filter(F.col("op_id") > last_wipe)
+        .filter(last_wipe.isNull() | (F.col("op_id") > last_wipe))
         .select("row_key", "family", "qualifier", "op_id", "op", "ts", "value")
     )
     # The segment numbering reads these operations twice; store them once.

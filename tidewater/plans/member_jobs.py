@@ -132,9 +132,22 @@ SELECT * FROM (VALUES ('members_snapshot', true, false), ('members_gone', false,
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+def one_json_value(text: str) -> Column:
+    """Whether a text can be one JSON value and nothing else.
+
+    The JSON functions stop after the first value and take single quotes. A text
+    with more in it is no longer one element when it is wrapped in an array or an
+    object; quotes count outside of double-quoted strings.
+    """
+    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    keyed = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))) == 1
+    bare = F.regexp_replace(text, r'"(?:\\.|[^"\\])*"', "")
+    return F.coalesce(wrapped & keyed & ~F.contains(bare, F.lit("'")), F.lit(False))
+
+
 def json_fields(docs: DataFrame, col: str = "json") -> DataFrame:
     """Adds ``_doc`` (VARIANT or null when unparseable) and ``_kind`` (its type)."""
-    doc = F.try_parse_json(col)
+    doc = F.when(one_json_value(col), F.try_parse_json(col))
     return docs.withColumn("_doc", doc).withColumn("_kind", F.schema_of_variant("_doc"))
 
 
@@ -172,7 +185,7 @@ def person_json_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     VARIANT values; their key list still reads, so they count as objects.
     """
     docs = json_fields(read_table(spark, data_dir, "person_json"))
-    keys = F.json_object_keys("json")
+    keys = F.when(one_json_value("json"), F.json_object_keys("json"))
     is_object = F.col("_kind").startswith("OBJECT") | (F.col("_doc").isNull() & keys.isNotNull())
     status = F.when(is_object, "object").when(F.col("_doc").isNotNull(), "other").otherwise("failed")
     return docs.select(

@@ -81,7 +81,7 @@ WIDE_GET_VERSIONS_SQL = _REPLAY_SQL + (
     "WHERE family = 'metric' AND qualifier = 't' AND row_key IN (SELECT row_key FROM report_keys)"
 )
 WIDE_SCAN_RANGE_SQL = _REPLAY_SQL + (
-    "SELECT * FROM latest WHERE row_key >= '4000000000000000' AND row_key < '8000000000000000'"
+    "SELECT * FROM latest WHERE row_key >= '4' AND row_key < '8'"
 )
 WIDE_TO_TABLE_SQL = _REPLAY_SQL + (
     "SELECT row_key, max(value) FILTER (WHERE qualifier = 't') AS t, max(value) FILTER (WHERE qualifier = 'hn') AS hn, "
@@ -157,8 +157,8 @@ def wide_get_versions(
     return got.select("row_key", "version", "ts", "value")
 
 
-SCAN_START = "4000000000000000"
-SCAN_STOP = "8000000000000000"
+SCAN_START = "4"
+SCAN_STOP = "8"
 
 
 def wide_scan_range(spark: SparkSession, data_dir: str, start: str = SCAN_START, stop: str = SCAN_STOP) -> DataFrame:

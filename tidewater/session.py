@@ -38,6 +38,8 @@ def scale_conf(total_cores: int, scan_split_mb: int = 256, target_partition_mb:
     return {
         "spark.sql.shuffle.partitions": str(max(1, 3 * total_cores)),
         "spark.sql.files.maxPartitionBytes": f"{scan_split_mb}m",
+        # Streams that remember every record keep that state on disk, not in the heap.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * target_partition_mb}m",
