@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -52,7 +53,7 @@ class Node:
 
     def __init__(self, tag: str, attributes: str = ""):
         names = " ".join("".join(found) for found in _NAMES.findall(attributes)) if "=" in attributes else ""
-        self.tag, self.label, self.parts = tag, f"{tag} {names}", []
+        self.tag, self.label, self.parts = tag, " ".join((tag, *names.split())), []
         self.aside = tag in ASIDE or bool(names) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
 
     def children(self) -> list[Node]:
@@ -181,18 +182,43 @@ def _common(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
     return out
 
 
-def _reference(page: str) -> tuple[Node, dict[int, int], dict[int, str]]:
-    """The reference page's tree, a number for each node, and the text of each numbered node."""
+def _skeleton(page: str) -> str:
+    """A page's tree as lines of depth, label and a hash of the node's own text; small, whatever it says."""
     root = parse(page)
-    numbers, todo = {}, [root]
-    while todo:
-        node = todo.pop()
-        numbers[id(node)] = len(numbers)
-        todo += node.children()
     texts: dict[int, str] = {}
     for path, text, _ in blocks(root):
-        texts[numbers[id(path[-1])]] = f"{texts.get(numbers[id(path[-1])], '')} {text}"
-    return root, numbers, texts
+        texts[id(path[-1])] = f"{texts.get(id(path[-1]), '')} {text}"
+    lines, todo = [], [(0, root)]
+    while todo:
+        depth, node = todo.pop()
+        text = texts.get(id(node))
+        lines.append(f"{depth}\t{'' if text is None else zlib.crc32(text.encode())}\t{node.label}")
+        todo += [(depth + 1, child) for child in reversed(node.children())]
+    return "\n".join(lines)
+
+
+def _rebuilt(skeleton: str) -> tuple[Node, dict[int, int], dict[int, str]]:
+    """The tree of a skeleton, a number for each node, and the text hash of each numbered node."""
+    path: list[Node] = []
+    numbers: dict[int, int] = {}
+    hashes: dict[int, str] = {}
+    for number, line in enumerate(skeleton.split("\n")):
+        depth, text, label = line.split("\t")
+        node = Node(label)
+        node.label = label
+        del path[int(depth) :]
+        if path:
+            path[-1].parts.append(node)
+        path.append(node)
+        numbers[id(node)] = number
+        hashes[number] = text
+    return path[0], numbers, hashes
+
+
+def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        own = [_skeleton(page.as_py() or "") for page in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.string())], ["host", "reference"])
 
 
 _BLOCK = "array<struct<slot:int,same:boolean,main:boolean,text:string>>"
@@ -205,17 +231,17 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for page, other in zip(batch.column("page"), batch.column("reference"), strict=True):
-            other = other.as_py() or ""
+            other = other.as_py()
             if other != held[0]:
-                held = (other, _reference(other))
-            root, numbers, texts = held[1]
+                held = (other, _rebuilt(other))
+            root, numbers, hashes = held[1]
             own = parse(page.as_py() or "")
             paired, found, whole = align(own, root), [], {}
             for path, text, main in blocks(own):
                 slot = numbers.get(paired.get(id(path[-1]), 0), -1)
                 whole[slot] = f"{whole.get(slot, '')} {text}"
                 found.append((slot, main, text))
-            out.append([{"slot": s, "same": s >= 0 and whole[s] == texts.get(s), "main": m, "text": t} for s, m, t in found])
+            out.append([{"slot": s, "same": s >= 0 and str(zlib.crc32(whole[s].encode())) == hashes[s], "main": m, "text": t} for s, m, t in found])
         keep = [batch.column(name) for name in ("key", "url", "host")]
         yield pa.RecordBatch.from_arrays([*keep, pa.array(out, kind)], ["key", "url", "host", "blocks"])
 
@@ -234,10 +260,11 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), F.col(page).alias("page"))
     # The page with the smallest key stands for its host; one page a host, however many it has.
     first = rows.groupBy("host").agg(F.min(F.struct("key", F.xxhash64("page"))).alias("first"))
-    first = first.select(F.col("host").alias("of"), F.col("first.key").alias("first_key"))
+    # Both tables are stored: where the hosts are few, Spark then sends them to the pages, not the pages to them.
+    first = stored(first.select(F.col("host").alias("of"), F.col("first.key").alias("first_key")), "html_text", "first")
     same = (F.col("host") == F.col("of")) & F.col("key").eqNullSafe(F.col("first_key"))
     reference = rows.join(first, same, "left_semi").groupBy("host").agg(F.min("page").alias("reference"))
-    reference = stored(reference, "html_text", "references")
+    reference = stored(reference.mapInArrow(_skeletons, "host string, reference string"), "html_text", "references")
     kind = pages.schema[key].dataType.simpleString()
     found = rows.join(reference, "host", "left").mapInArrow(_aligned, f"key {kind}, url string, host string, blocks {_BLOCK}")
     found = stored(found, "html_text", "blocks")

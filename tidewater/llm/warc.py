@@ -125,7 +125,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
         # A repeated attempt writes files of its own; only those of the successful one are named.
         stem = f"part-{task.partitionId():05d}-{task.taskAttemptId()}"
         date = "2026-01-01T00:00:00Z"
-        records = (_record(row, date) for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist())
+        names = ("key", "url", "payload", "digest", "response_key")
+        rows = (dict(zip(names, (x.as_py() for x in row), strict=True)) for batch in batches for row in zip(*batch.columns, strict=True))
+        records = (_record(row, date) for row in rows)
         found = list(_write_archives(records, folder, stem))
         columns = [pa.array([path for path, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["path", "records"])
