@@ -275,7 +275,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
         F.sum(F.when(F.col("same"), F.col("n")).otherwise(0)).alias("constant"), F.sum("n").alias("n"), F.count_distinct("kind").alias("kinds")
     )
     constant = shares.where((F.col("constant") >= TEMPLATE_SHARE * F.col("n")) & (F.col("kinds") >= TEMPLATE_PAGES))
-    template = constant.groupBy("host").agg(F.collect_list("slot").alias("template"))
+    template = stored(constant.groupBy("host").agg(F.collect_list("slot").alias("template")), "html_text", "templates")
 
     has_main = F.exists("blocks", lambda b: b.main)
     is_template = lambda b: F.coalesce(F.array_contains("template", b.slot), F.lit(False))
