@@ -36,7 +36,7 @@ seq AS (
   FROM ops o
   LEFT JOIN row_wipes r ON r.row_key = o.row_key
   LEFT JOIN family_wipes f ON f.row_key = o.row_key AND f.family = o.family
-  WHERE o.op IN ('put', 'delete_column') AND o.op_id > greatest(coalesce(r.w, 0), coalesce(f.w, 0))
+  WHERE o.op IN ('put', 'delete_column') AND o.op_id > greatest(coalesce(r.w, -1), coalesce(f.w, -1))
 ),
 fold(row_key, family, qualifier, step, state) AS (
   SELECT DISTINCT row_key, family, qualifier, 0, []::STRUCT(ts BIGINT, value VARCHAR)[] FROM seq
