@@ -92,7 +92,7 @@ def test_similar_components_match_brute_force(spark):
 
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     rng = random.Random(3)
-    passages = [words(rng, 30) for _ in range(5)]
+    passages = [[word + "é" for word in words(rng, 30)] for _ in range(5)]
     benchmark = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(passages)] + [(9, None), (10, "")], "item_id bigint, text string")
     rows = [(key, " ".join(words(rng, 100))) for key in range(10)]
     for key, own in enumerate(passages, 20):

@@ -115,8 +115,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str, item_text: str) -> DataFrame:
-    rows = docs.select(F.col(key).alias("row_key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("row_text"))
-    passages = benchmark.select(F.col(item).cast("long").alias("passage"), F.col(item_text).alias("passage_text")).distinct()
+    rows = docs.select(F.col(key).alias("row_key"), F.xxhash64(text).alias("text_hash"), F.lower(text).alias("row_text"))
+    passages = benchmark.select(F.col(item).cast("long").alias("passage"), F.lower(item_text).alias("passage_text")).distinct()
     seeds = stored(_benchmark_seeds(passages), "decontamination", "seeds")
     found = stored(_candidates(rows, seeds), "decontamination", "candidates").withColumnsRenamed({"row_key": "k", "text_hash": "h"})
     both = rows.join(found, rows.row_key.eqNullSafe(found.k) & (rows.text_hash == found.h)).drop("k", "h")
@@ -135,7 +135,7 @@ def benchmark_overlaps(
     Returns the docs' key, the passage's id, ``start`` (word where the longest
     overlap begins in the document), ``n_words`` (its length) and ``n_equal``
     (words of it that are equal). Words are runs of letters, digits and non-ASCII
-    characters; A-Z count as a-z. An overlap has ``LEAST_WORDS`` words, or the whole
+    characters; case doesn't count. An overlap has ``LEAST_WORDS`` words, or the whole
     passage if that is shorter, at least ``LEAST_PERCENT`` of them equal. Null and
     empty texts, and passages shorter than every mask, overlap with nothing. Rows
     that repeat key and text count once. Empty tables give an empty result.
