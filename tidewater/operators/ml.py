@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import IDF, HashingTF, Tokenizer, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, StringIndexer, Tokenizer, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
@@ -118,3 +118,17 @@ def word2vec(tokens: str, size: int, min_count: int, seed: int, partitions: int)
         vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens, outputCol="vector",
         numPartitions=max(1, partitions),
     )
+
+
+def indicator_features(columns: list[str]) -> list:
+    """Stages that turn each value of text columns into a 0/1 feature of one sparse vector.
+
+    Only values seen in training have a feature; null and new ones set none.
+    """
+    indexed, encoded = [f"{c}_index" for c in columns], [f"{c}_flags" for c in columns]
+    return [
+        StringIndexer(inputCols=columns, outputCols=indexed, handleInvalid="keep"),
+        # The last category holds the unseen values; dropping it leaves them without a flag.
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True),
+        VectorAssembler(inputCols=encoded, outputCol="features"),
+    ]

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import (
+    MICROS_PER_DAY,
+    MICROS_PER_SECOND,
     device_key,
     plain_decimal_value,
     utc_day,
@@ -180,3 +182,55 @@ def distinct_row_counts(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count("*").alias("n_distinct"),
     ).withColumn("n_redelivered", F.col("n_rows") - F.col("n_distinct"))
+
+
+def silences(raw: DataFrame, devices: DataFrame, longest_s: int) -> DataFrame:
+    """Periods longer than ``longest_s`` (a day or more) in which a device sent nothing.
+
+    A silence that lasts until the newest reading of all has no end. A registered
+    device without readings is silent from its first snapshot on. Readings without
+    a device or time don't count.
+
+    No silence fits inside one UTC day, so each device's readings shrink to the
+    first and last of every day before any are put in order; a device that sends a
+    large share of all readings then has one row a day like the others.
+    """
+    if longest_s * MICROS_PER_SECOND < MICROS_PER_DAY:
+        raise ValueError("longest_s must be a day or more")
+    at = F.unix_micros("reading_ts")
+    seen = raw.select(device_key("device_id").alias("device_id"), at.alias("at")).where("at IS NOT NULL")
+    until = seen.agg(F.max("at")).first()[0]
+    seen = seen.where("device_id IS NOT NULL")
+    days = seen.groupBy("device_id", F.floor(F.col("at") / MICROS_PER_DAY).alias("day")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    following = F.lead("first").over(Window.partitionBy("device_id").orderBy("day"))
+    between = days.select("device_id", F.col("last").alias("since"), following.alias("to"))
+    registered = devices.select(device_key("device_id").alias("device_id"), F.unix_micros("valid_from").alias("at"))
+    registered = registered.where("device_id IS NOT NULL").groupBy("device_id").agg(F.min("at").alias("since"))
+    never = registered.join(seen.select("device_id").distinct(), "device_id", "left_anti")
+    gaps = between.union(never.select("device_id", "since", F.lit(None).cast("bigint")))
+    length = F.coalesce("to", F.lit(until).cast("bigint")) - F.col("since")
+    return gaps.where(length > longest_s * MICROS_PER_SECOND).select(
+        "device_id",
+        F.timestamp_micros("since").alias("silent_from"),
+        F.timestamp_micros("to").alias("silent_to"),
+        F.floor(length / MICROS_PER_SECOND).cast("bigint").alias("silent_s"),
+    )
+
+
+def outliers(raw: DataFrame, deviations: float) -> DataFrame:
+    """Valid readings further than ``deviations`` standard deviations from the mean of their device and metric.
+
+    The statistics are partial aggregates; a device with many readings is split
+    as a skewed key when they are joined back.
+    """
+    valid = valid_values(raw, ["device_id", "metric", "reading_ts"])
+    usual = valid.groupBy(F.col("device_id").alias("d"), F.col("metric").alias("m")).agg(
+        F.avg("value_num").alias("mean_value"),
+        F.stddev_samp("value_num").alias("stddev"),
+        (F.min("value_num") < F.max("value_num")).alias("varies"),
+    )
+    same = F.col("device_id").eqNullSafe(F.col("d")) & F.col("metric").eqNullSafe(F.col("m"))
+    away = F.col("value_num") - F.col("mean_value")
+    found = valid.join(usual.where("varies"), same).where(F.abs(away) > deviations * F.col("stddev"))
+    kept = "reading_id", "device_id", "metric", "reading_ts", "value_num", "mean_value", "stddev"
+    return found.select(*kept, (away / F.col("stddev")).alias("deviation"))

@@ -208,12 +208,13 @@ def replay_mutations(ops: DataFrame, schema: WideSchema | None = None) -> DataFr
     return _fold_cells(cell_ops, schema.max_versions)
 
 
-def to_cells(df: DataFrame, key: str, families: dict[str, list[str]], ts) -> DataFrame:
+def to_cells(df: DataFrame, key: str, families: dict[str, list[str]], ts, order: str | None = None) -> DataFrame:
     """Cells of a wide table from an ordinary one: one cell per non-null value.
 
     ``families`` maps each family to the columns it holds; column names become
     qualifiers and values are stored as text with time ``ts`` (a column or an
-    epoch-millisecond literal fixed once for the whole call).
+    epoch-millisecond literal fixed once for the whole call). With ``order``, that
+    column comes along as ``op_id``, which tells ``put`` whose value wins a tie.
     """
     ts_col = ts if not isinstance(ts, int) else F.lit(ts)
     entries = [
@@ -221,10 +222,11 @@ def to_cells(df: DataFrame, key: str, families: dict[str, list[str]], ts) -> Dat
         for fam, cols in families.items()
         for c in cols
     ]
+    op_id = [F.col(order).alias("op_id")] if order else []
     return (
-        df.select(F.col(key).cast("string").alias("row_key"), ts_col.cast("bigint").alias("ts"), F.explode(F.array(*entries)).alias("c"))
+        df.select(F.col(key).cast("string").alias("row_key"), ts_col.cast("bigint").alias("ts"), F.explode(F.array(*entries)).alias("c"), *op_id)
         .filter(F.col("c.value").isNotNull())
-        .select("row_key", "c.family", "c.qualifier", "ts", "c.value")
+        .select("row_key", "c.family", "c.qualifier", "ts", "c.value", *(["op_id"] if order else []))
     )
 
 
@@ -310,7 +312,7 @@ def put(versions: DataFrame, puts: DataFrame, schema: WideSchema) -> DataFrame:
     incoming = puts.select(*CELL_COLUMNS, order.alias("_order"), F.lit(1).alias("_new"))
     existing = versions.select(*CELL_COLUMNS, F.lit(0).alias("_order"), F.lit(0).alias("_new"))
     merged = existing.unionByName(incoming).groupBy(*CELL_KEY, "ts").agg(
-        F.max_by("value", F.struct("_new", "_order")).alias("value")
+        F.max_by("value", F.struct("_new", "_order", "value")).alias("value")
     )
     w = Window.partitionBy(*CELL_KEY).orderBy(F.desc("ts"))
     return (

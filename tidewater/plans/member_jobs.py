@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.parsing import checked_int, rstrip_ws, strip_ws
 from tidewater.operators import warehouse
 from tidewater.session import read_table, run_folder
+from tidewater.sources import files
 
 MEMBER_SCHEMA = "id bigint, name string, gender string, age int"
 MEMBER_COLUMNS = ["id", "name", "gender", "age"]
@@ -201,3 +202,51 @@ SELECT record_id,
        CASE WHEN json_type(j) = 'OBJECT' THEN CAST(len(list_distinct(json_keys(j))) AS INTEGER) END AS n_keys
 FROM (SELECT record_id, CASE WHEN json_valid(json) THEN json END AS j FROM person_json)
 """
+
+
+def read_staff(docs: DataFrame) -> DataFrame:
+    """Name and age of staff documents, and ``fits``: whether a document has the declared types.
+
+    A document fits if it is one JSON object whose name is a string and whose age is
+    an integer; both may be null or missing. Of a repeated key the last value counts.
+    """
+    fields = F.from_json("json", "name variant, age variant")
+    typed = docs.select("record_id", "json", fields.alias("f"), (one_json_value("json") & F.json_object_keys("json").isNotNull()).alias("object"))
+
+    def fits(field: str, kind: str) -> Column:
+        value = F.col(f"f.{field}")
+        return value.isNull() | F.schema_of_variant(value).isin(kind, "VOID")
+
+    ok = F.coalesce(F.col("object") & fits("name", "STRING") & fits("age", "BIGINT"), F.lit(False))
+    return typed.select(
+        "record_id",
+        "json",
+        ok.alias("fits"),
+        F.when(ok, F.try_variant_get("f.name", "$", "string")).alias("name"),
+        F.when(ok, F.try_variant_get("f.age", "$", "bigint")).alias("age"),
+    )
+
+
+def staff_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staff documents by a declared schema; save them as CSV, text lines and Parquet.
+
+    Documents that don't fit go to a quarantine with their id and raw text.
+    """
+    folder = run_folder(spark, "staff_json_load")
+    read_staff(read_table(spark, data_dir, "person_json")).write.parquet(posixpath.join(folder, "read"))
+    staff = spark.read.parquet(posixpath.join(folder, "read"))
+    staff.where("NOT fits").select("record_id", "json").write.parquet(posixpath.join(folder, "quarantine"))
+    loaded = staff.where("fits").select("record_id", "name", "age")
+    values = loaded.select("name", "age")
+    files.write_csv_exact(values, posixpath.join(folder, "csv"))
+    files.write_text_lines(values.select(F.to_json(F.struct("name", "age")).alias("value")), posixpath.join(folder, "text"))
+    values.write.parquet(posixpath.join(folder, "parquet"))
+    return loaded
+
+
+STAFF_JSON_LOAD_SQL = """
+SELECT record_id, json_extract_string(j, '$.name') AS name, CAST(json_extract_string(j, '$.age') AS BIGINT) AS age
+FROM (SELECT record_id, CASE WHEN json_valid(json) THEN json END AS j FROM person_json)
+WHERE json_type(j) = 'OBJECT' AND coalesce(json_type(j, '$.name'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(json_type(j, '$.age'), 'NULL') IN ('UBIGINT', 'BIGINT', 'NULL')
+"""

@@ -422,3 +422,59 @@ SELECT device_id, snapshot_no, valid_from, device_type, first_areaid, second_are
 FROM devices
 QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY snapshot_no DESC, valid_from DESC) = 1
 """
+
+
+SILENT_AFTER_S = 24 * 3600
+
+
+def device_silence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of more than a day without a reading, by device, also those still going on."""
+    devices = read_table(spark, data_dir, "devices")
+    return ops.silences(read_table(spark, data_dir, "readings"), devices, SILENT_AFTER_S)
+
+
+DEVICE_SILENCE_REPORT_SQL = f"""
+WITH r AS (
+  SELECT upper(trim(device_id, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS device_id, reading_ts
+  FROM readings WHERE reading_ts IS NOT NULL AND device_id IS NOT NULL
+),
+newest AS (SELECT max(reading_ts) AS until FROM readings),
+d AS (
+  SELECT upper(trim(device_id, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS device_id, min(valid_from) AS since
+  FROM devices WHERE device_id IS NOT NULL GROUP BY 1
+),
+gaps AS (
+  SELECT device_id, reading_ts AS silent_from, lead(reading_ts) OVER (PARTITION BY device_id ORDER BY reading_ts) AS silent_to FROM r
+  UNION ALL
+  SELECT device_id, since, NULL FROM d WHERE device_id NOT IN (SELECT device_id FROM r)
+),
+lengths AS (SELECT *, epoch_us(coalesce(silent_to, until)) - epoch_us(silent_from) AS us FROM gaps, newest)
+SELECT device_id, silent_from, silent_to, us // 1000000 AS silent_s FROM lengths WHERE us > {SILENT_AFTER_S * 1_000_000}
+"""
+
+OUTLIER_DEVIATIONS = 3.0
+
+
+def reading_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from the mean of their device and metric."""
+    return ops.outliers(read_table(spark, data_dir, "readings"), OUTLIER_DEVIATIONS)
+
+
+READING_OUTLIER_REPORT_SQL = rf"""
+WITH d AS (
+  SELECT DISTINCT reading_id, upper(trim(device_id, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS device_id,
+         metric, reading_ts, trim(value, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS v
+  FROM readings
+),
+n AS (
+  SELECT reading_id, device_id, metric, reading_ts, CAST(v AS DOUBLE) AS value_num
+  FROM d WHERE regexp_full_match(v, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+),
+s AS (
+  SELECT device_id, metric, avg(value_num) AS mean_value, stddev_samp(value_num) AS stddev
+  FROM n GROUP BY ALL HAVING min(value_num) < max(value_num)
+)
+SELECT reading_id, n.device_id, n.metric, reading_ts, value_num, mean_value, stddev, (value_num - mean_value) / stddev AS deviation
+FROM n JOIN s ON n.device_id IS NOT DISTINCT FROM s.device_id AND n.metric IS NOT DISTINCT FROM s.metric
+WHERE abs(value_num - mean_value) > {OUTLIER_DEVIATIONS} * stddev
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import strip_ws
@@ -170,3 +170,46 @@ SELECT CASE WHEN regexp_full_match(trim(category, ' ' || chr(9) || chr(10) || ch
        report_text
 FROM fault_reports WHERE report_text IS NOT NULL
 """
+
+
+LINES_PER_CHUNK = 10_000
+
+
+def file_contents(lines: DataFrame) -> DataFrame:
+    """One row per file: its time, number of lines and a 128-bit digest of the lines in order.
+
+    Lines are numbered within chunks of ``LINES_PER_CHUNK`` line numbers, and the
+    chunks are added up, so a very long file is spread over many tasks.
+    """
+    chunk = F.floor(F.col("line_no") / LINES_PER_CHUNK).alias("chunk")
+    own = lines.where("file_path IS NOT NULL").select("file_path", chunk, "line_no", "line", "file_mtime")
+    in_chunk = Window.partitionBy("file_path", "chunk").orderBy("line_no", "line")
+    earlier = Window.partitionBy("file_path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.row_number().over(in_chunk)
+    chunks = own.groupBy("file_path", "chunk").agg(F.count("*").alias("n"))
+    begins = chunks.select("file_path", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
+    numbered = own.withColumn("place", place).join(begins, ["file_path", "chunk"]).withColumn("place", F.col("place") + F.col("begin"))
+    digests = [F.sum(F.xxhash64(F.lit(seed), "place", F.col("line").isNull(), "line").cast("decimal(38,0)")).alias(name) for seed, name in enumerate("ab")]
+    return numbered.groupBy("file_path").agg(F.min("file_mtime").alias("time"), F.count("*").alias("n_lines"), *digests)
+
+
+def spool_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spooled files with the same lines as an earlier file, and which one that is."""
+    found = file_contents(read_table(spark, data_dir, "spool_lines"))
+    folder = run_folder(spark, "spool_duplicate_files")
+    found.write.parquet(posixpath.join(folder, "contents"))
+    found = spark.read.parquet(posixpath.join(folder, "contents"))
+    content = ["n_lines", "a", "b"]
+    originals = found.groupBy(*content).agg(F.min(F.struct("time", "file_path")).alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    copies = found.join(originals, content).where("file_path <> original.file_path")
+    return copies.select("file_path", F.col("original.file_path").alias("original_path"), "n_lines")
+
+
+SPOOL_DUPLICATE_FILES_SQL = """
+WITH f AS (
+  SELECT file_path, min(file_mtime) AS time, count(*) AS n_lines, list(line ORDER BY line_no, line) AS content
+  FROM spool_lines WHERE file_path IS NOT NULL GROUP BY 1
+),
+o AS (SELECT *, first_value(file_path) OVER (PARTITION BY content ORDER BY time NULLS FIRST, file_path) AS original_path FROM f)
+SELECT file_path, original_path, n_lines FROM o WHERE file_path <> original_path
+"""
