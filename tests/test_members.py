@@ -67,3 +67,27 @@ def test_json_with_more_than_one_value_fails(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, json string")
     found = jobs.json_fields(df).orderBy("i").collect()
     assert [r._doc is not None for r in found] == [True, False, False, False, True, True, False, False, False]
+
+
+def test_json_schema_names_nested_fields(spark):
+    # Made-up documents for the test, including malformed JSON.
+    texts = [
+        ' {"a": 1, "b": {"c/d": [{"x": 1}], "~": null}} ',
+        '{"a": 1.0, "A": true, "a": 2e3, "\\u0061b": "x"}',
+        f'{{"a": {"9" * 5000}, "b": {{}}}}',
+        '{"a": NaN}',
+        '{"a": 1} x',
+        "[1]",
+        "",
+        None,
+    ]
+    found = jobs.json_schema(spark.createDataFrame([(t,) for t in texts], "json string")).collect()
+    assert sorted(map(tuple, found)) == [
+        ("/A", "boolean", 1),
+        ("/a", "decimal", 1),
+        ("/a", "integer", 2),
+        ("/ab", "string", 1),
+        ("/b", "object", 2),
+        ("/b/c~1d", "array", 1),
+        ("/b/~0", "null", 1),
+    ]

@@ -9,8 +9,12 @@ values, so one pass both classifies a document and reads typed fields.
 
 from __future__ import annotations
 
+import json
 import posixpath
+from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +134,8 @@ SELECT * FROM (VALUES ('members_snapshot', true, false), ('members_gone', false,
 # JSON documents
 # --------------------------------------------------------------------------
 
+#: JSON's name for the type of each parsed value.
+JSON_TYPES = {str: "string", int: "integer", float: "decimal", bool: "boolean", type(None): "null", dict: "object", list: "array"}
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -250,3 +256,54 @@ FROM (SELECT record_id, CASE WHEN json_valid(json) THEN json END AS j FROM perso
 WHERE json_type(j) = 'OBJECT' AND coalesce(json_type(j, '$.name'), 'NULL') IN ('VARCHAR', 'NULL')
   AND coalesce(json_type(j, '$.age'), 'NULL') IN ('UBIGINT', 'BIGINT', 'NULL')
 """
+
+
+def field_types(text: str | None) -> set[tuple[str, str]]:
+    """Every field of a JSON object with its type, as (path, type); none if the text isn't one object.
+
+    A path joins the keys from the top, each after a ``/``; in a key ``~`` is ``~0`` and
+    ``/`` is ``~1``. Arrays aren't entered.
+    """
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} isn't JSON")
+
+    try:
+        # Numbers only need their type, so that no size is too large.
+        top = json.loads(text or "", parse_int=lambda _: 0, parse_float=lambda _: 0.0, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return set()
+    found, rest = set(), [("", top)] if isinstance(top, dict) else []
+    while rest:
+        above, fields = rest.pop()
+        for key, value in fields.items():
+            path = f"{above}/{key.replace('~', '~0').replace('/', '~1')}"
+            found.add((path, JSON_TYPES[type(value)]))
+            if isinstance(value, dict):
+                rest.append((path, value))
+    return found
+
+
+def json_schema(docs: DataFrame, col: str = "json") -> DataFrame:
+    """Fields of all JSON objects in a column at any depth: ``path``, ``json_type``, ``n_docs``.
+
+    Each task counts its own fields, so the shuffle grows with the fields, not
+    the documents. Texts that aren't one valid object, nulls included, are left out,
+    as are objects nested thousands of levels deep.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = Counter(field for text in batch.column(0).to_pylist() for field in field_types(text))
+            # An escape can name half a character, which no text can hold.
+            paths = [path.encode("utf-8", "replace").decode() for path, _ in fields]
+            columns = [pa.array(paths, pa.string()), pa.array([kind for _, kind in fields], pa.string()), pa.array([*fields.values()], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["path", "json_type", "n"])
+
+    found = docs.select(col).mapInArrow(count, "path string, json_type string, n long")
+    return found.groupBy("path", "json_type").agg(F.sum("n").alias("n_docs"))
+
+
+def staff_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that staff documents have, with their types and how many documents hold each."""
+    return json_schema(read_table(spark, data_dir, "person_json"))
