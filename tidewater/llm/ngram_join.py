@@ -18,7 +18,7 @@ each (the prefix), so only documents that meet in a prefix shingle are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -124,6 +124,20 @@ def _buckets(signed: DataFrame, members: DataFrame) -> DataFrame:
     return grouped.join(members.select("group", "node", "n", "copies"), "group").drop("group")
 
 
+def _asked_for(hashes: DataFrame) -> Callable[..., Column]:
+    """A test of hashes that all in a one-column table pass, and few others.
+
+    It keeps rows that nobody asks for out of a shuffle.
+    """
+    marks = marked(hashes, FILTER_BITS)
+
+    @F.arrow_udf("boolean")
+    def maybe(own: pa.Array) -> pa.Array:
+        return pa.array(known(marks, own.to_numpy(zero_copy_only=False)))
+
+    return maybe
+
+
 def _node_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, size: int) -> DataFrame:
     """The whole shingle set of every node, made again from the text of one of its documents."""
 
@@ -138,19 +152,12 @@ def _node_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, size: int
             ]
             yield pa.RecordBatch.from_arrays(columns, ["print_a", "print_b", "shingles"])
 
-    # The filter keeps texts that nobody asks for out of the shuffle.
-    marks = marked(nodes.select(F.xxhash64("key")), FILTER_BITS)
-
-    @F.arrow_udf("boolean")
-    def maybe(hashes: pa.Array) -> pa.Array:
-        return pa.array(known(marks, hashes.to_numpy(zero_copy_only=False)))
-
+    maybe = _asked_for(nodes.select(F.xxhash64("key")))
     wanted = nodes.select(F.col("key").alias("wanted")).distinct()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(maybe(F.xxhash64("key")))
     rows = rows.join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    found = rows.mapInArrow(sets, "print_a long, print_b long, shingles binary")
-    found = nodes.select("node", "print_a", "print_b").join(found, ["print_a", "print_b"])
-    return found.select("node", "shingles").dropDuplicates(["node"])
+    found = rows.mapInArrow(sets, "print_a long, print_b long, shingles binary").dropDuplicates(["print_a", "print_b"])
+    return nodes.select("node", "print_a", "print_b").join(found, ["print_a", "print_b"]).select("node", "shingles")
 
 
 @F.arrow_udf(LongType())
@@ -224,6 +231,18 @@ def _all_pairs(rows: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("node_a").alias("node"), F.col("node_b").alias("near")).distinct()
 
 
+def _sharing_enough(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose prefixes have enough in common; prefixes are far smaller than whole sets."""
+    pairs = stored(pairs, JOB, "met")
+    maybe = _asked_for(pairs.select(F.xxhash64("node")).union(pairs.select(F.xxhash64("near"))))
+    asked = signed.where(maybe(F.xxhash64("row")))
+    own = asked.select(F.col("row").alias("node"), "n", "prefix")
+    other = asked.select(F.col("row").alias("near"), F.col("n").alias("size"), F.col("prefix").alias("other"))
+    shared = F.size(F.array_intersect("prefix", "other"))
+    both = pairs.join(own, "node").join(other, "near")
+    return both.where(shared >= _least_shared(F.col("n"), F.col("size"), percent)).select("node", "near")
+
+
 def _labelled(docs: DataFrame, key: str, text: str, rule: Rule) -> DataFrame:
     """Every row's set size and the first row of its component, as ``head`` (null without shingles).
 
@@ -251,7 +270,7 @@ def _labelled(docs: DataFrame, key: str, text: str, rule: Rule) -> DataFrame:
         links = found if links is None else links.union(found)
         labels = stored(components(links, JOB), JOB, "labels")
         shift = 0.5 - shift
-    rest = _verified(_all_pairs(rows, rule.percent), members, docs, key, text, rule)
+    rest = _verified(_sharing_enough(_all_pairs(rows, rule.percent), signed, rule.percent), members, docs, key, text, rule)
     if not rest.isEmpty():
         labels = components(rest if links is None else links.union(rest), JOB)
 
