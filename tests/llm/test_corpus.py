@@ -209,6 +209,16 @@ def test_main_text_leaves_out_template_and_asides(spark):
     assert found[90] == "T One Two" and found[91] == ""
 
 
+def main_texts(spark, rows):
+    return {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+
+
+def test_template_counts_inside_and_outside_articles(spark):
+    page = "<body><div>Site</div><article><p>Share this page</p><p>{0}</p></article><div>Lead {0}</div>"
+    rows = [(i, f"http://h.org/{i}", page.format(min(i, 10))) for i in range(30)]
+    assert main_texts(spark, rows) == {i: "{0} Lead {0}".format(min(i, 10)) for i in range(30)}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, EDGES).limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

@@ -1,11 +1,13 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Every page's DOM tree is aligned with that of
-one reference page of its host by simple tree matching, which pairs as many nodes
-as it can while it keeps their order and depth. A paired node whose text stays the
-same from page to page belongs to the template; one whose text varies is a slot
-for content. Slots in menus, forms, adverts and the like hold varying text too, so
-elements that say what they are by tag or class are left out in any case.
+Pages of one host share a few layouts. Every page's DOM tree is aligned with that
+of a reference page of its host and layout by simple tree matching, which pairs as
+many nodes as it can while it keeps their order and depth. A text that stands in
+the same place on most different pages belongs to the template; all others are
+content. Places are nodes of the reference page and also, for what that page
+doesn't have, paths of elements. Menus, forms, adverts and the like hold varying
+text too, so elements that say what they are by tag or class are left out in any
+case.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import stored
@@ -37,10 +39,12 @@ ASIDE_WORDS = frozenset(
     "related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset(("article", "main"))
-#: A node is template if its text is that of the reference on this share of its host's pages ...
+#: A text is template if it stands in its place on this share of the different pages that have the place ...
 TEMPLATE_SHARE = 0.5
-#: ... of which there must be so many with different texts.
+#: ... and on so many of them. A layout needs as many pages for a reference of its own.
 TEMPLATE_PAGES = 4
+#: Elements whose names and classes tell layouts apart.
+_LAYOUT = r"(?i)<(?:main|article|section|div|nav|header|footer|aside|table)\b"
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -100,37 +104,41 @@ def parse(page: str) -> Node:
     return root
 
 
-def blocks(root: Node) -> list[tuple[tuple[Node, ...], str, bool]]:
-    """Text blocks outside of aside elements, in page order: path of nodes, text, whether in a main element."""
-    out: list[tuple[tuple[Node, ...], str, bool]] = []
+def blocks(root: Node) -> list[tuple[tuple[Node, ...], str]]:
+    """Text blocks outside of aside elements, in page order: path of nodes and text."""
+    out: list[tuple[tuple[Node, ...], str]] = []
     run: list[str] = []
 
-    def close(path: tuple[Node, ...], main: bool) -> None:
+    def close(path: tuple[Node, ...]) -> None:
         text = " ".join(html.unescape("".join(run)).split())
         run.clear()
         if text:
-            out.append((path, text, main))
+            out.append((path, text))
 
     # An explicit stack, as pages may nest deeper than Python calls may.
-    todo = [((root,), False, iter(root.parts))]
+    todo = [((root,), iter(root.parts))]
     while todo:
-        path, main, parts = todo[-1]
+        path, parts = todo[-1]
         part = next(parts, None)
         if part is None:
             todo.pop()
             if path[-1].tag not in INLINE:
-                close(path, main)
+                close(path)
         elif type(part) is str:
             run.append(part)
         elif part.tag in INLINE and not part.aside:
             # Inline elements belong to the block that they stand in.
-            todo.append((path + (part,), main, iter(part.parts)))
+            todo.append((path + (part,), iter(part.parts)))
         else:
             own = next(i for i in range(len(path), 0, -1) if path[i - 1].tag not in INLINE)
-            close(path[:own], main)
+            close(path[:own])
             if not part.aside and part.tag not in VOID:
-                todo.append((path + (part,), main or part.tag in MAIN, iter(part.parts)))
-    return out
+                todo.append((path + (part,), iter(part.parts)))
+    tags = [{node.tag for node in path} for path, _ in out]
+    if all(MAIN.isdisjoint(own) for own in tags):
+        return out
+    # Beside an article or main element, a header outside of it is the site's.
+    return [block for block, own in zip(out, tags, strict=True) if "header" not in own or not MAIN.isdisjoint(own)]
 
 
 def align(left: Node, right: Node) -> dict[int, int]:
@@ -183,27 +191,21 @@ def _common(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
 
 
 def _skeleton(page: str) -> str:
-    """A page's tree as lines of depth, label and a hash of the node's own text; small, whatever it says."""
-    root = parse(page)
-    texts: dict[int, str] = {}
-    for path, text, _ in blocks(root):
-        texts[id(path[-1])] = f"{texts.get(id(path[-1]), '')} {text}"
-    lines, todo = [], [(0, root)]
+    """A page's tree as lines of depth and label; small, whatever the page says."""
+    lines, todo = [], [(0, parse(page))]
     while todo:
         depth, node = todo.pop()
-        text = texts.get(id(node))
-        lines.append(f"{depth}\t{'' if text is None else zlib.crc32(text.encode())}\t{node.label}")
+        lines.append(f"{depth}\t{node.label}")
         todo += [(depth + 1, child) for child in reversed(node.children())]
     return "\n".join(lines)
 
 
-def _rebuilt(skeleton: str) -> tuple[Node, dict[int, int], dict[int, str]]:
-    """The tree of a skeleton, a number for each node, and the text hash of each numbered node."""
+def _rebuilt(skeleton: str) -> tuple[Node, dict[int, int]]:
+    """The tree of a skeleton and a number for each node."""
     path: list[Node] = []
     numbers: dict[int, int] = {}
-    hashes: dict[int, str] = {}
     for number, line in enumerate(skeleton.split("\n")):
-        depth, text, label = line.split("\t")
+        depth, label = line.split("\t")
         node = Node(label)
         node.label = label
         del path[int(depth) :]
@@ -211,75 +213,100 @@ def _rebuilt(skeleton: str) -> tuple[Node, dict[int, int], dict[int, str]]:
             path[-1].parts.append(node)
         path.append(node)
         numbers[id(node)] = number
-        hashes[number] = text
-    return path[0], numbers, hashes
+    return path[0], numbers
 
 
 def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        own = [_skeleton(page.as_py() or "") for page in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.string())], ["host", "reference"])
+        own = [_skeleton(page.as_py()) for page in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(own, pa.string())], ["host", "layout", "reference"])
 
 
-_BLOCK = "array<struct<slot:int,same:boolean,main:boolean,text:string>>"
+_BLOCK = "array<struct<slot:int,path:long,text:string>>"
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of each page with the reference node that they pair with (-1: none)."""
-    kind = pa.list_(pa.struct([("slot", pa.int32()), ("same", pa.bool_()), ("main", pa.bool_()), ("text", pa.string())]))
+    """Blocks of each page with the reference node that they pair with (-1: none) and a hash of their path."""
+    kind = pa.list_(pa.struct([("slot", pa.int32()), ("path", pa.int64()), ("text", pa.string())]))
     held: tuple[str | None, tuple] = (None, ())
     for batch in batches:
         out = []
         for page, other in zip(batch.column("page"), batch.column("reference"), strict=True):
-            other = other.as_py()
-            if other != held[0]:
-                held = (other, _rebuilt(other))
-            root, numbers, hashes = held[1]
-            own = parse(page.as_py() or "")
-            paired, found, whole = align(own, root), [], {}
-            for path, text, main in blocks(own):
-                slot = numbers.get(paired.get(id(path[-1]), 0), -1)
-                whole[slot] = f"{whole.get(slot, '')} {text}"
-                found.append((slot, main, text))
-            out.append([{"slot": s, "same": s >= 0 and str(zlib.crc32(whole[s].encode())) == hashes[s], "main": m, "text": t} for s, m, t in found])
-        keep = [batch.column(name) for name in ("key", "url", "host")]
-        yield pa.RecordBatch.from_arrays([*keep, pa.array(out, kind)], ["key", "url", "host", "blocks"])
+            own, slots = parse(page.as_py() or ""), {}
+            if (other := other.as_py()) is not None:
+                if other != held[0]:
+                    held = (other, _rebuilt(other))
+                root, numbers = held[1]
+                slots = {node: numbers[pair] for node, pair in align(own, root).items()}
+            found = []
+            for path, text in blocks(own):
+                labels = "\n".join(node.label for node in path)
+                found.append({"slot": slots.get(id(path[-1]), -1), "path": zlib.crc32(labels.encode()), "text": text})
+            out.append(found)
+        keep = [batch.column(name) for name in ("key", "url", "host", "layout")]
+        yield pa.RecordBatch.from_arrays([*keep, pa.array(out, kind)], ["key", "url", "host", "layout", "blocks"])
+
+
+def _layout(page: Column) -> Column:
+    """A hash of the kinds of sections that a page has, however often it has each."""
+    tags = F.regexp_extract_all(page, F.lit(_LAYOUT), F.lit(0))
+    classes = F.regexp_extract_all(page, F.lit(_LAYOUT + r"[^>]*?\sclass\s*=\s*[\"']?([^\"'>]*)"), F.lit(1))
+    return F.xxhash64(F.array_sort(F.array_distinct(F.transform(F.concat(tags, classes), lambda name: F.lower(name)))))
+
+
+def _places(layout: Column, block: Column) -> list[Column]:
+    """The places of a block among its host's pages: its reference node, if any, and its path."""
+    return [F.when(block.slot >= 0, F.xxhash64(layout, block.slot)), F.xxhash64(block.path)]
+
+
+def _templates(found: DataFrame) -> DataFrame:
+    """For each host, hashes of the places and texts that make its template.
+
+    Pages of equal text count once, so that an article isn't template for its copies.
+    """
+    page = F.xxhash64(F.transform("blocks", lambda b: b.text)).alias("page")
+    own = F.transform("blocks", lambda b: F.transform(F.array(*_places(F.col("layout"), b)), lambda p: F.struct(p.alias("place"), F.xxhash64(b.text).alias("text"))))
+    votes = found.select("host", page, F.explode(F.array_distinct(F.flatten(own))).alias("v")).select("host", "page", "v.*").where("place is not null")
+    texts = votes.distinct().groupBy("host", "place", "text").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+    texts = stored(texts, "html_text", "texts")
+    # Only places with a text on several pages can hold template.
+    pages = votes.join(texts.select("host", "place").distinct(), ["host", "place"], "left_semi").select("host", "place", "page").distinct()
+    pages = pages.groupBy("host", "place").agg(F.count("*").alias("pages"))
+    constant = texts.join(pages, ["host", "place"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    return constant.groupBy("host").agg(F.collect_list(F.xxhash64("place", "text")).alias("template"))
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """The main text of every page: ``key``, ``url``, ``text`` and ``n_chars`` (its code points).
 
     White space within a block becomes one space, and blocks are joined by one
-    space. Text within an article or main element always stays, but for aside
-    elements; on pages without such an element the host's template goes too. One
-    row per input row; a null or empty page has an empty text, and a null url
-    makes a host of its own. Hosts with few different pages have no template. An
-    empty table gives an empty result.
+    space. Text in aside elements goes, and so does the host's template, whether it
+    stands within an article or main element or outside. One row per input row; a
+    null or empty page has an empty text, and pages without a url count as one
+    host. Hosts with few different pages have no template. An empty table gives an
+    empty result.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), F.col(page).alias("page"))
-    # The page with the smallest key stands for its host; one page a host, however many it has.
-    first = rows.groupBy("host").agg(F.min(F.struct("key", F.xxhash64("page"))).alias("first"))
+    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), _layout(F.col(page)).alias("layout"), F.col(page).alias("page"))
+    # Of each common layout of a host, the page with the smallest key is the reference.
+    digest = F.xxhash64("page")
+    some = rows.where(F.contains("page", F.lit("<"))).select("host", "layout", "key", digest.alias("digest"))
+    first = some.groupBy("host", "layout").agg(F.min(F.struct("key", "digest")).alias("first"), F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
     # Both tables are stored: where the hosts are few, Spark then sends them to the pages, not the pages to them.
-    first = stored(first.select(F.col("host").alias("of"), F.col("first.key").alias("first_key")), "html_text", "first")
-    same = (F.col("host") == F.col("of")) & F.col("key").eqNullSafe(F.col("first_key"))
-    reference = rows.join(first, same, "left_semi").groupBy("host").agg(F.min("page").alias("reference"))
-    reference = stored(reference.mapInArrow(_skeletons, "host string, reference string"), "html_text", "references")
+    first = stored(first.select(F.col("host").alias("of"), F.col("layout").alias("like"), F.col("first.key").alias("first_key"), F.col("first.digest").alias("first_digest")), "html_text", "first")
+    same = (F.col("host") == F.col("of")) & (F.col("layout") == F.col("like")) & F.col("key").eqNullSafe(F.col("first_key")) & (digest == F.col("first_digest"))
+    reference = rows.join(first, same, "left_semi").groupBy("host", "layout").agg(F.min("page").alias("reference"))
+    reference = stored(reference.mapInArrow(_skeletons, "host string, layout long, reference string"), "html_text", "references")
     kind = pages.schema[key].dataType.simpleString()
-    found = rows.join(reference, "host", "left").mapInArrow(_aligned, f"key {kind}, url string, host string, blocks {_BLOCK}")
+    found = rows.join(reference, ["host", "layout"], "left").mapInArrow(_aligned, f"key {kind}, url string, host string, layout long, blocks {_BLOCK}")
     found = stored(found, "html_text", "blocks")
+    template = stored(_templates(found), "html_text", "templates")
+
+    def is_template(b: Column) -> Column:
+        known = [F.coalesce(F.array_contains("template", F.xxhash64(place, F.xxhash64(b.text))), F.lit(False)) for place in _places(F.col("layout"), b)]
+        return (b.slot >= 0) & known[0] | known[1]
 
-    slots = found.select("host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b")).where("b.slot >= 0 and not b.main")
-    counts = slots.groupBy("host", "b.slot", "b.same", F.pmod("page", F.lit(TEMPLATE_PAGES * 16)).alias("kind")).agg(F.count("*").alias("n"))
-    shares = counts.groupBy("host", "slot").agg(
-        F.sum(F.when(F.col("same"), F.col("n")).otherwise(0)).alias("constant"), F.sum("n").alias("n"), F.count_distinct("kind").alias("kinds")
-    )
-    constant = shares.where((F.col("constant") >= TEMPLATE_SHARE * F.col("n")) & (F.col("kinds") >= TEMPLATE_PAGES))
-    template = stored(constant.groupBy("host").agg(F.collect_list("slot").alias("template")), "html_text", "templates")
-
-    has_main = F.exists("blocks", lambda b: b.main)
-    is_template = lambda b: F.coalesce(F.array_contains("template", b.slot), F.lit(False))
-    kept = F.filter("blocks", lambda b: b.main | (~has_main & ~is_template(b)))
+    kept = F.filter("blocks", lambda b: ~is_template(b))
     text = F.array_join(F.transform(kept, lambda b: b.text), " ")
     out = found.join(template, "host", "left").select(F.col("key").alias(key), F.col("url").alias(url), text.alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))
