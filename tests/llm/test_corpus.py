@@ -219,6 +219,11 @@ def test_template_counts_inside_and_outside_articles(spark):
     assert main_texts(spark, rows) == {i: "{0} Lead {0}".format(min(i, 10)) for i in range(30)}
 
 
+def test_copies_of_a_page_are_not_its_template(spark):
+    rows = [(i, f"http://h.org/{i}", f"<body><div>Site</div><p>Text {max(i, 20)}</p>") for i in range(30)]
+    assert main_texts(spark, rows) == {i: f"Text {max(i, 20)}" for i in range(30)}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, EDGES).limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
