@@ -224,6 +224,14 @@ def test_copies_of_a_page_are_not_its_template(spark):
     assert main_texts(spark, rows) == {i: f"Text {max(i, 20)}" for i in range(30)}
 
 
+def test_every_layout_of_a_host_has_its_template(spark):
+    one, two = "<body><div>Site</div><p>{}</p>", "<body><section>Shop</section><p class=x>{}</p><section>Terms</section>"
+    rows = [(0, "http://h.org/0", None)] + [(i, f"http://h.org/{i}", (one if i < 20 else two).format(i)) for i in range(1, 26)]
+    # A notice that the first page of its layout doesn't have.
+    rows += [(i, f"http://n.org/{i}", "<body><div>Top</div>" + "<h2>Sale</h2>" * (i > 40) + f"<p>{i}</p>") for i in range(40, 50)]
+    assert main_texts(spark, rows) == {i: str(i) if i else "" for i, _, _ in rows}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, EDGES).limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
