@@ -188,6 +188,45 @@ def test_licences_follow_ordered_sentences(spark):
     assert found == {1: ["Apache-2.0"], 2: ["BSD-2-Clause"], 3: [], 4: []}
 
 
+def test_standard_notices_are_recognised_plain_and_as_comments(spark):
+    gpl = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+    notices = {
+        "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS.""",
+        "GPL-2.0-or-later": gpl.format(";", ";", 2),
+        "GPL-3.0-or-later": gpl.format(":", ",", 3),
+        "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    }
+    rows, expected = [], {}
+    for name, notice in notices.items():
+        for mark in ("", "# ", " * ", "// ", "-- "):
+            expected[len(rows)] = [name]
+            rows.append((len(rows), "x = 1\n" + "\n".join(mark + line for line in notice.split("\n"))))
+    assert {r.doc_id: r.licences for r in license_scan.scan(documents(spark, rows)).collect()} == expected
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a.org/1", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://a.org/3", None), (4, "x", "y" * 3_000_000), (None, "u", "z\r\n\r\nz")]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")

@@ -52,18 +52,29 @@ RULES = (
     ("Unlicense", (21,)),
     ("All-rights-reserved", (20,)),
 )
-#: A sentence ends at its mark before white space, at a blank line, and at a line break before a capital.
-_END = r"[.!?:;]+\s+|\n\s*\n|\n(?=\s*[\p{Lu}*#/])"
-_WORD = r"licen[cs]e|rights|copyright|permission|redistribut|warranty|public domain"
+#: A sentence ends at its mark before white space, at a blank line, and at a line break before
+#: a capital or a comment mark. Known sentences may run across such places, as notices are
+#: wrapped, set as comments and hold colons.
+_END = r"[.!?:;]+\s+|\n\s*\n|\n(?=\s*[\p{Lu}*#/%;<-])"
+_WORD = r"(?i)licen[cs]e|rights|copyright|permission|redistribut|warranty|public domain"
+#: Stands for the end of a sentence.
+_MARK = "\x01"
+
+
+def _known_sentences() -> str:
+    """A pattern for any known sentence between two sentence ends, the longest first."""
+    longest = sorted(SENTENCES.values(), key=len, reverse=True)
+    return f"(?:^|{_MARK})[ {_MARK}]*({'|'.join(own.replace(' ', f'[ {_MARK}]+') for own in longest)})(?= ?(?:{_MARK}|$))"
 
 
 def _sentence_ids(text: Column) -> Column:
     """Numbers of the known sentences of a text, in their order."""
     numbers = F.create_map(*(F.lit(x) for number, sentence in SENTENCES.items() for x in (sentence, number)))
-    # Every known sentence holds one of these words; the others needn't be normalised.
-    some = F.filter(F.split(text, _END), lambda sentence: F.lower(sentence).rlike(_WORD))
-    plain = F.transform(some, lambda sentence: F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")))
-    return F.array_compact(F.transform(plain, lambda sentence: F.try_element_at(numbers, sentence)))
+    plain = F.regexp_replace(F.lower(F.regexp_replace(text, _END, _MARK)), f"[^a-z0-9{_MARK}]+", " ")
+    found = F.regexp_extract_all(plain, F.lit(_known_sentences()), F.lit(1))
+    ids = F.transform(found, lambda sentence: F.try_element_at(numbers, F.regexp_replace(sentence, f"[ {_MARK}]+", " ")))
+    # Every known sentence holds one of these words; other texts needn't be normalised.
+    return F.when(text.rlike(_WORD), ids)
 
 
 def _rule_pattern(sentences: tuple[int, ...]) -> str:
