@@ -132,6 +132,17 @@ def test_packing_is_whole_tight_and_gapless(spark):
     assert len(by_sequence) <= 1.05 * sum(lengths.values()) / 256 + 1
 
 
+def test_very_long_white_space_is_encoded():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR names no vocabulary folder")
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 2_000_000 + "b"
+    ids = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert packing.encode(text, folder).tolist() == [*ids, packing.END]
+
+
 def test_quality_is_learned_on_rows_that_it_has_not_seen(spark):
     rng = random.Random(5)
     rows, labels = [], []

@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import posixpath
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -32,6 +33,8 @@ SPECIAL = "<|endoftext|>"
 SPECIAL_ID = 50256
 #: The id after each document.
 END = 0
+#: White space of more characters than this goes to the slower encoder.
+LONG_SPACE = 100_000
 #: Equal sizes are dealt over so many ranks lists, so that one common size isn't one task.
 _SALTS = 16
 
@@ -45,9 +48,21 @@ def _encoding(folder: str):
     return tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: SPECIAL_ID})
 
 
+@functools.lru_cache(maxsize=2)
+def _tokenizer(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(posixpath.join(folder, f"{VOCABULARY}.json"))
+
+
 def encode(text: str | None, folder: str) -> np.ndarray:
     """Token ids of a text and the id that ends a document."""
-    ids = _encoding(folder).encode(text or "", allowed_special="all", disallowed_special=())
+    text = text or ""
+    # The fast encoder fails on very long runs of white space; the slower one gives the same ids.
+    if len(text) > LONG_SPACE and any(run.end() - run.start() > LONG_SPACE for run in re.finditer(r"\s+", text)):
+        ids = _tokenizer(folder).encode(text, add_special_tokens=False).ids
+    else:
+        ids = _encoding(folder).encode(text, allowed_special="all", disallowed_special=())
     return np.array([*ids, END], np.uint32)
 
 
