@@ -54,6 +54,15 @@ def test_line_dedup_matches_plain_python(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in got if r.doc_id is None or r.doc_id >= 900) == sorted((k or 0, t or "") for k, t in EDGES)
 
 
+def test_line_dedup_finds_short_texts_and_long_lines(spark):
+    rng = random.Random(8)
+    one, two, three, four = (" ".join(words(rng, 20)) + "." for _ in range(4))
+    long = " ".join(words(rng, 60))
+    rows = [(1, "a b\nc"), (2, "a b\nc"), (3, f"x\n{one} {two} {three}\ny"), (4, f"z\n{four} {one} {two} {three}\nv"), (5, f"p\n{long}\nq"), (6, f"r\n{long}\ns")]
+    found = {r.doc_id: (r.text, r.gone) for r in line_dedup.remove_repeated_lines(documents(spark, rows), removed="gone").collect()}
+    assert found == {key: (text, 0) for key, text in rows} | {2: ("", 2), 4: (f"z\n{four}\nv", 0), 6: ("r\ns", 1)}
+
+
 def test_similar_components_match_brute_force(spark):
     rng = random.Random(2)
     rows = []

@@ -12,7 +12,7 @@ from tidewater.session import read_table, run_folder
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the three-line passages that occurred before, and how many lines went."""
+    """All documents without the passages that occurred before, and how many lines went."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs, removed="lines_removed")
 

@@ -1,4 +1,4 @@
-"""Removal of passages that occur before, by overlapping windows of three lines."""
+"""Removal of passages that occur before, by overlapping windows of three lines or sentences."""
 
 from __future__ import annotations
 
@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import free_name, stored
 
 WINDOW = 3
+#: Fewer lines make a window if they have more words than this.
+LONG_PASSAGE = 50
+#: Lines of more words than this are broken at sentence ends.
+LONG_LINE = 25
 #: A line break ends a line only if something but white space follows before the
 #: next one, so blank lines stay with the line above them.
 _BREAK = r"\n(?=[^\n]*\S)"
+_SENTENCE = r"(?=\s)(?<=[.!?][\"')\]]?)(?=\s+\S)"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -20,55 +25,97 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _windows(lines: Column) -> Column:
-    """Place and 128-bit hash of every run of ``WINDOW`` lines; white space around a line doesn't count."""
+def _n_words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"\S+"))
+
+
+def _pieces(text: Column) -> Column:
+    """The lines of a text, long ones as their sentences: number of the line and text."""
+
+    def of_line(line: Column, number: Column) -> Column:
+        sentences = F.when(_n_words(line) > LONG_LINE, F.split(line, _SENTENCE)).otherwise(F.array(line))
+        return F.transform(sentences, lambda piece: F.struct(number.alias("line"), piece.alias("text")))
+
+    return F.flatten(F.transform(F.split(text, _BREAK), of_line))
+
+
+def _windows(pieces: Column) -> Column:
+    """Place, size and 128-bit hash of every window; white space around a piece doesn't count.
+
+    From each piece on, a window is the shortest run that has ``WINDOW`` pieces or
+    more than ``LONG_PASSAGE`` words; a text of fewer pieces is a window as a whole.
+    """
 
     def hashed(own: Column) -> Column:
-        def window(i: Column) -> Column:
-            run = [own[i + k] for k in range(WINDOW)]
-            return F.struct(i.alias("place"), F.xxhash64(*run).alias("a"), F.xxhash64(F.lit(WINDOW), *run).alias("b"))
+        def window(piece: Column, i: Column) -> Column:
+            second, left = F.get(own, i + 1), F.size(own) - i
+            both = piece.n + F.coalesce(second.n, F.lit(0))
+            size = F.when(piece.n > LONG_PASSAGE, 1).when(both > LONG_PASSAGE, 2).when(left >= WINDOW, WINDOW)
+            size = size.when((i == 0) & (both > 0), left)
+
+            def of_size(n: Column) -> Column:
+                run = [piece.h, F.when(n > 1, second.h), F.when(n > 2, F.get(own, i + 2).h)]
+                return F.struct(i.alias("place"), n.alias("size"), F.xxhash64(n, *run).alias("a"), F.xxhash64(F.lit(WINDOW), n, *run).alias("b"))
 
-        last = F.size(own) - WINDOW
-        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
+            return _let(size, of_size)
 
-    return _let(F.transform(lines, lambda line: F.xxhash64(F.trim(F.regexp_replace(line, r"\s+$", "")))), hashed)
+        return F.filter(F.transform(own, window), lambda w: w["size"].isNotNull())
+
+    def measured(piece: Column) -> Column:
+        return F.struct(F.xxhash64(F.trim(F.regexp_replace(piece.text, r"\s+$", ""))).alias("h"), _n_words(piece.text).alias("n"))
+
+    return _let(F.transform(pieces, measured), hashed)
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Where windows of three lines stand that occurred before, by document.
+    """Where windows stand that occurred before, by document.
 
     Occurrences are ordered by key, text hash and place; the first stays. Returns
-    ``key``, ``text_hash`` and the sorted array ``places`` (line number of the
-    first line of each later occurrence), only for documents that have any.
+    ``key``, ``text_hash`` and the sorted array ``places`` (``place``
+    of the first piece and ``size`` in pieces of each later occurrence), only for
+    documents that have any.
     """
-    lines = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.explode(_windows(F.split(text, _BREAK))).alias("w"))
+    lines = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.explode(_windows(_pieces(F.col(text)))).alias("w"))
     at = F.struct("key", "text_hash", "place")
     windows = lines.select("key", "text_hash", "w.*")
     windows = stored(windows, "line_dedup", "windows")
     first = windows.groupBy("a", "b").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = windows.join(first, ["a", "b"]).where(~at.eqNullSafe(F.col("first")))
-    return later.groupBy("key", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    return later.groupBy("key", "text_hash").agg(F.sort_array(F.collect_set(F.struct("place", "size"))).alias("places"))
 
 
-def _without(lines: Column, places: Column) -> Column:
-    """The lines outside every removed window: the gaps between the merged windows."""
+def _without(pieces: Column, places: Column) -> Column:
+    """The pieces outside every removed window: the gaps between the merged windows."""
 
     def gaps(own: Column) -> Column:
-        begins = F.concat(F.array(F.lit(0)), F.transform(places, lambda p: p + WINDOW))
-        ends = F.concat(places, F.array(F.size(own)))
+        begins = F.concat(F.array(F.lit(0)), F.transform(places, lambda p: p["place"] + p["size"]))
+        ends = F.concat(F.transform(places, lambda p: p["place"]), F.array(F.size(own)))
         return F.flatten(F.zip_with(begins, ends, lambda a, b: F.slice(own, a + 1, F.greatest(b - a, F.lit(0)))))
 
-    return _let(lines, gaps)
+    return _let(pieces, gaps)
 
 
-def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
-    """``docs`` without the lines of three-line passages that occurred before.
+def _joined(pieces: Column) -> Column:
+    """The text of the pieces; those of one line stay on one line."""
+
+    def joined(own: Column) -> Column:
+        def part(piece: Column, i: Column) -> Column:
+            return F.when((i > 0) & (F.get(own, F.greatest(i - 1, F.lit(0))).line != piece.line), F.concat(F.lit("\n"), piece.text)).otherwise(piece.text)
 
-    A window is three consecutive lines, blank ones not counted; of equal windows
-    anywhere in the table the first (by key, then place) stays and the lines that
-    later ones cover go. All rows and columns stay; a text may become empty. With
-    ``removed``, a column of that name tells how many lines went. Null texts stay
-    null; texts under three lines have no window and stay. Rows that repeat both
+        return F.array_join(F.transform(own, part), "")
+
+    return _let(pieces, joined)
+
+
+def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
+    """``docs`` without the passages that occurred before.
+
+    A window is three consecutive lines, blank ones not counted, or fewer if they
+    have over ``LONG_PASSAGE`` words or are the whole text; the sentences of a long
+    line count as lines. Of equal windows anywhere in the table the first (by key,
+    then place) stays and the lines and sentences that later ones cover go. All rows and columns stay; a text may become empty. With
+    ``removed``, a column of that name tells how many lines went
+    whole. Null and blank texts stay. Rows that repeat both
     key and text are treated alike, as one document. An empty table stays empty.
     """
     own_key, own_hash = free_name(docs, "key_of_places"), free_name(docs, "hash_of_places")
@@ -78,10 +125,10 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
     match = docs[key].eqNullSafe(found[own_key]) & (F.xxhash64(docs[text]) == found[own_hash])
     joined = docs.join(found, match, "left")
-    lines = F.split(F.col(text), _BREAK)
-    kept = F.when(F.col(places).isNull(), F.col(text)).otherwise(F.array_join(_without(lines, F.col(places)), "\n"))
+    left = _without(_pieces(F.col(text)), F.col(places))
+    kept = F.when(F.col(places).isNull(), F.col(text)).otherwise(_joined(left))
     if removed:
-        lost = F.when(F.col(places).isNull(), 0).otherwise(F.size(lines) - F.size(_without(lines, F.col(places))))
+        lost = F.when(F.col(places).isNull(), 0).otherwise(F.size(F.split(F.col(text), _BREAK)) - F.size(F.array_distinct(F.transform(left, lambda piece: piece.line))))
         joined = joined.withColumn(removed, lost)
         return joined.withColumn(text, kept).select(*docs.columns, removed)
     return joined.withColumn(text, kept).select(*docs.columns)
