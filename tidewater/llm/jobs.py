@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontamination, html_text, license_scan, line_dedup, ngram_join, packing, quality, quality_rules, toxicity, warc
+from tidewater.llm import (
+    decontamination,
+    html_text,
+    license_scan,
+    line_dedup,
+    merkle,
+    ngram_join,
+    packing,
+    quality,
+    quality_rules,
+    resampling,
+    sharding,
+    toxicity,
+    warc,
+)
 from tidewater.session import read_table, run_folder
 
 
@@ -68,3 +83,33 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_text.main_text(read_table(spark, data_dir, "pages"))
+
+
+def documents_proven(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest, group root and proof of every document, and whether a copy that may have changed still fits.
+
+    In the copy, every fifth document (by checksum of its id) has lost its capitals.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, merkle.leaf(*fields, small))
+    leaves = docs.select("doc_id", "source", merkle.leaf(*fields, "text").alias("leaf"), changed.alias("found"))
+    rows = merkle.proofs(merkle.build(leaves))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    rows = rows.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), merkle.folded(F.coalesce("found", "leaf"), "proof").alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, equal texts together."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # The text's checksum takes its place; what is grouped and measured is the text.
+    placed = sharding.even_shards(docs, 40, keep=[F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's language, and the rank of the 5 percent drawn."""
+    found = resampling.drawn(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
