@@ -6,6 +6,7 @@ import collections
 import random
 
 import numpy as np
+import pytest
 
 from tidewater.llm import sharding
 
@@ -52,10 +53,18 @@ def test_documents_are_spread_evenly_with_copies_together(spark):
     # One text fills a shard alone; the others share the rest evenly.
     assert {r.text for r in shards[0]} == {"hot " * 100}
     sums = [sum(r["size"] for r in shards[i]) for i in range(1, 8)]
-    assert max(sums) - min(sums) <= 0.05 * max(sums)
+    assert max(sums) - min(sums) <= 0.02 * max(sums)
 
 
 def test_fewer_documents_than_shards(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     assert sorted(r.slot for r in sharding.even_shards(docs, 5).collect()) == [0, 0]
     assert sharding.even_shards(docs.limit(0), 5).count() == 0
+
+
+def test_largest_groups_are_dealt_evenly():
+    own, ends = sharding.deal([90, 50, 40, 30, 20], 100, 3)
+    assert own == [0, 1, 2, 2, 1]
+    assert ends == pytest.approx([0.2, 0.6, 1.0])
+    assert sharding.deal([90, 10], 20, 3)[1] == pytest.approx([0, 1 / 4, 1])
+    assert sharding.deal([], 0, 2) == ([], [0, 0])

@@ -12,7 +12,9 @@ group. The driver so holds a number of sums that depends on the shards only.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,8 @@ from tidewater.llm.common import numbered, stored
 #: Runs that the search looks at: this many at least, and so many for each pair of shards.
 LEAST_RUNS = 1 << 16
 RUNS_PER_PAIR = 32
+#: Groups for each shard that are dealt out one by one to even the shards out.
+DEALT = 64
 JOB = "sharding"
 
 
@@ -93,36 +97,48 @@ def minimax_cuts(groups: DataFrame, shards: int) -> list[int]:
     return begins[ends].tolist()
 
 
-def _mixed(rank: Column, n: int, shards: int) -> Column:
-    """A place for each of ``n`` ranks, so that every stretch of places has large and small ranks alike.
+def deal(sizes: list[int], rest: int, hands: int) -> tuple[list[int], list[float]]:
+    """Deal the largest groups out, each to the hand that has least.
 
-    Ranks are dealt out to as many hands as there are shards, back and forth; the
-    hands then lie one after the other.
+    ``sizes`` fall. Returns each one's hand, and for the groups still to come, which
+    sum up to ``rest``, where each hand's share of them ends so that all become equal.
     """
-    rounds, rest = divmod(n, shards)
-    turn, seat = F.floor(rank / shards), rank % shards
-    back = turn % 2 == 1
-    hand = F.when(back, shards - 1 - seat).otherwise(seat)
-    # Hands before this one that hold a card of the last, incomplete round.
-    longer = F.least(hand, F.lit(rest)) if rounds % 2 == 0 else F.greatest(hand - (shards - rest), F.lit(0))
-    return hand * rounds + longer + turn
+    heap, own = [(0, hand) for hand in range(hands)], []
+    for size in sizes:
+        load, hand = heap[0]
+        own.append(hand)
+        heapq.heapreplace(heap, (load + size, hand))
+    # The level to which the rest fills the hands; a hand above it gets none.
+    loads, level = sorted(load for load, _ in heap), 0.0
+    for n, load in enumerate(accumulate(loads), 1):
+        level = (load + rest) / n
+        if n == hands or level <= loads[n]:
+            break
+    lacks = [max(level - load, 0.0) for load, _ in sorted(heap, key=lambda held: held[1])]
+    return own, [end / (sum(lacks) or 1) for end in accumulate(lacks)]
 
 
 def _placed(groups: DataFrame, shards: int) -> DataFrame:
     """``groups`` with their ``shard``."""
-    ranked = stored(numbered(groups, [F.desc("size"), F.col("a"), F.col("b")], "rank", JOB), JOB, "ranked")
-    n, rest = ranked.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    ranked = numbered(groups, [F.desc("size"), F.col("a"), F.col("b")], "rank", JOB)
+    total = ranked.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    largest = [row["size"] for row in ranked.where(F.col("rank") < DEALT * shards).select("size", "rank").orderBy("rank").collect()]
     # A group larger than an even share of what is left fills a shard alone.
     alone = 0
-    for row in ranked.where(F.col("rank") < shards - 1).orderBy("rank").select("size").collect():
-        if row["size"] * (shards - alone) <= rest:
-            break
-        rest -= row["size"]
+    while alone < min(shards - 1, len(largest)) and largest[alone] * (shards - alone) > total:
+        total -= largest[alone]
         alone += 1
-    others = ranked.where(F.col("rank") >= alone).withColumn("place", _mixed(F.col("rank") - alone, n - alone, shards - alone))
-    others = stored(others.select("a", "b", "size", F.col("place").cast("long")), JOB, "places")
-    ends = minimax_cuts(others, shards - alone)
-    shard = alone + F.size(F.filter(F.lit(ends), lambda end: end <= F.col("place")))
+    own, ends = deal(largest[alone:], total - sum(largest[alone:]), shards - alone)
+    dealt = groups.sparkSession.createDataFrame(list(enumerate(own, alone)), "rank long, dealt int")
+    # Multiples of the golden ratio spread small groups over the hands, whatever their shares.
+    spread = F.col("rank") * ((5**0.5 - 1) / 2) % 1
+    hand = F.coalesce("dealt", F.size(F.filter(F.lit(ends[:-1]), lambda end: end <= spread)))
+    # The hands lie one after the other, with their largest groups in the middle, so that cuts fall among small ones.
+    others = ranked.where(F.col("rank") >= alone).join(F.broadcast(dealt), "rank", "left")
+    order = [hand, F.when(F.col("rank") % 2 == 0, F.col("rank")).otherwise(-F.col("rank"))]
+    others = stored(numbered(others, order, "place", JOB), JOB, "places")
+    cuts = minimax_cuts(others, shards - alone)
+    shard = alone + F.size(F.filter(F.lit(cuts), lambda end: end <= F.col("place")))
     single = ranked.where(F.col("rank") < alone).select("a", "b", F.col("rank").cast("int").alias("shard"))
     return stored(others.select("a", "b", shard.cast("int").alias("shard")).union(single), JOB, "shards")
 
