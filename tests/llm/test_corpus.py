@@ -63,6 +63,12 @@ def test_line_dedup_finds_short_texts_and_long_lines(spark):
     assert found == {key: (text, 0) for key, text in rows} | {2: ("", 2), 4: (f"z\n{four}\nv", 0), 6: ("r\ns", 1)}
 
 
+def test_repeats_within_a_text_keep_their_first_place(spark):
+    rows = [(1, "A\n" * 5 + "end"), (2, "a\nb\n" * 3), (3, "x y" + " " * 2_000_000 + "z\n" + "\n" * 1_000_000), (4, "One. Two!  Three?\nFour"), (5, "five\nOne.\nTwo! Three?\n\nsix")]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert found == dict(rows) | {1: "A\nA\nA\nend", 2: "a\nb\na\nb", 5: "five\nsix"}
+
+
 def test_similar_components_match_brute_force(spark):
     rng = random.Random(2)
     rows = []

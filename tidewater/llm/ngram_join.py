@@ -18,7 +18,7 @@ each (the prefix), so only documents that meet in a prefix shingle are compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +31,7 @@ from pyspark.sql.types import LongType
 from tidewater.llm import words
 from tidewater.llm.common import free_name, stored
 from tidewater.llm.components import components
-from tidewater.llm.sums import known, marked, summed
+from tidewater.llm.sums import asked_for, summed
 
 #: 2 to this power counters hold the shingle counts that set the order.
 COUNTER_BITS = 22
@@ -124,20 +124,6 @@ def _buckets(signed: DataFrame, members: DataFrame) -> DataFrame:
     return grouped.join(members.select("group", "node", "n", "copies"), "group").drop("group")
 
 
-def _asked_for(hashes: DataFrame) -> Callable[..., Column]:
-    """A test of hashes that all in a one-column table pass, and few others.
-
-    It keeps rows that nobody asks for out of a shuffle.
-    """
-    marks = marked(hashes, FILTER_BITS)
-
-    @F.arrow_udf("boolean")
-    def maybe(own: pa.Array) -> pa.Array:
-        return pa.array(known(marks, own.to_numpy(zero_copy_only=False)))
-
-    return maybe
-
-
 def _node_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, size: int) -> DataFrame:
     """The whole shingle set of every node, made again from the text of one of its documents."""
 
@@ -152,7 +138,7 @@ def _node_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, size: int
             ]
             yield pa.RecordBatch.from_arrays(columns, ["print_a", "print_b", "shingles"])
 
-    maybe = _asked_for(nodes.select(F.xxhash64("key")))
+    maybe = asked_for(nodes.select(F.xxhash64("key")), FILTER_BITS)
     wanted = nodes.select(F.col("key").alias("wanted")).distinct()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(maybe(F.xxhash64("key")))
     rows = rows.join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi").select("text")
@@ -234,7 +220,7 @@ def _all_pairs(rows: DataFrame, percent: int) -> DataFrame:
 def _sharing_enough(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """The pairs whose prefixes have enough in common; prefixes are far smaller than whole sets."""
     pairs = stored(pairs, JOB, "met")
-    maybe = _asked_for(pairs.select(F.xxhash64("node")).union(pairs.select(F.xxhash64("near"))))
+    maybe = asked_for(pairs.select(F.xxhash64("node")).union(pairs.select(F.xxhash64("near"))), FILTER_BITS)
     asked = signed.where(maybe(F.xxhash64("row")))
     own = asked.select(F.col("row").alias("node"), "n", "prefix")
     other = asked.select(F.col("row").alias("near"), F.col("n").alias("size"), F.col("prefix").alias("other"))

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _BLOCK = 1 << 16
 _CODEC = "zstd"
@@ -86,3 +87,17 @@ def known(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes the filter may know; it never misses one that it does."""
     slot = slots(hashes, int(np.log2(len(marks))) + 3)
     return (marks[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 > 0
+
+
+def asked_for(hashes: DataFrame, bits: int) -> Callable[..., Column]:
+    """A test of hashes that all in a one-column table pass, and few others.
+
+    It keeps rows that nobody asks for out of a shuffle.
+    """
+    marks = marked(hashes, bits)
+
+    @F.arrow_udf("boolean")
+    def maybe(own: pa.Array) -> pa.Array:
+        return pa.array(known(marks, own.to_numpy(zero_copy_only=False)))
+
+    return maybe
