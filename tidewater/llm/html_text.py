@@ -15,7 +15,9 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,13 +33,15 @@ RAW = frozenset("script style noscript template textarea title iframe".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end an open paragraph.
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
-#: Elements that never hold main text, and words in class, id or role that say the same.
+#: Elements that never hold main text, and names in class, id or role that say the same.
 ASIDE = frozenset("head nav aside footer form script style noscript template iframe button select textarea svg canvas dialog menu object".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted "
     "related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that only say where such an element stands; names with other words, such as "no-sidebar", say something else.
+PLACE_WORDS = frozenset("area bar block bottom box container global inner left links list main page primary right secondary section site top wrap wrapper".split())
 MAIN = frozenset(("article", "main"))
 #: A text is template if it stands in its place on this share of the different pages that have the place ...
 TEMPLATE_SHARE = 0.5
@@ -46,30 +50,54 @@ TEMPLATE_PAGES = 4
 #: Elements whose names and classes tell layouts apart.
 _LAYOUT = r"(?i)<(?:main|article|section|div|nav|header|footer|aside|table)\b"
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+#: The same for pages with a quote that never ends.
+_TOKEN_UNQUOTED = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def _names_aside(name: str) -> bool:
+    """Whether a whole class name, id or role says that an element holds no main text."""
+    words = set(re.split(r"[^a-z]+", name.lower())) - {""}
+    return not ASIDE_WORDS.isdisjoint(words) and words <= ASIDE_WORDS | PLACE_WORDS
+
+
 class Node:
     """An element; ``parts`` holds its texts and child nodes in order."""
 
     __slots__ = ("label", "tag", "aside", "parts")
 
     def __init__(self, tag: str, attributes: str = ""):
-        names = " ".join("".join(found) for found in _NAMES.findall(attributes)) if "=" in attributes else ""
-        self.tag, self.label, self.parts = tag, " ".join((tag, *names.split())), []
-        self.aside = tag in ASIDE or bool(names) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+        names = [name for found in _NAMES.findall(attributes) for name in "".join(found).split()] if "=" in attributes else []
+        self.tag, self.label, self.parts = tag, " ".join((tag, *names)), []
+        self.aside = tag in ASIDE or tag != "body" and any(map(_names_aside, names))
 
     def children(self) -> list[Node]:
         return [part for part in self.parts if type(part) is Node]
 
 
 def parse(page: str) -> Node:
-    """The page's tree; open elements end where their parent does, stray end tags count for nothing."""
+    """The page's tree; open elements end where their parent does, stray end tags count for nothing.
+
+    What follows the last ``>`` is text. Takes time in proportion to the page.
+    """
     root = Node("page")
-    stack, at = [root], 0
-    lower = None
-    while found := _TOKEN.search(page, at):
+    stack, at, last = [root], 0, page.rfind(">")
+    is_open: Counter[str] = Counter()
+    lower, token, hidden, shown = None, _TOKEN, [], False
+
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            is_open[stack.pop().tag] -= 1
+
+    while at <= last:
+        found = token.search(page, at)
+        if token is _TOKEN and (quote := page.find("<", at, found.start() if found else last)) >= 0 and page[quote + 1 : quote + 2].isalpha():
+            # A tag that didn't match has a quote without an end.
+            token = _TOKEN_UNQUOTED
+            continue
+        if not found:
+            break
         if found.start() > at:
             stack[-1].parts.append(page[at : found.start()])
         at = found.end()
@@ -77,68 +105,85 @@ def parse(page: str) -> Node:
             continue
         tag = found[2].lower()
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+            if is_open[tag]:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag))
             continue
         if tag in ENDS_P or tag == "li":
             ended = "li" if tag == "li" else "p"
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if is_open[ended] else ():
                 if stack[depth].tag == ended:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if stack[depth].tag not in INLINE:
                     break
         node = Node(tag, found[3])
         stack[-1].parts.append(node)
+        if tag in MAIN and not node.aside and not shown:
+            around = [other for other in stack if other.aside]
+            shown = not around
+            hidden += around
         if tag in RAW:
             lower = page.lower() if lower is None or len(lower) != len(page) else lower
             end = lower.find(f"</{tag}", at)
             at = len(page) if end < 0 else end
+        if tag in RAW or tag not in VOID and not found[3].endswith("/"):
             stack.append(node)
-        elif tag not in VOID and not found[3].endswith("/"):
-            stack.append(node)
+            is_open[tag] += 1
     if at < len(page):
         stack[-1].parts.append(page[at:])
+    if not shown:
+        # The only main elements stand in others that seem to be asides, so these aren't.
+        for node in hidden:
+            node.aside = False
     return root
 
 
-def blocks(root: Node) -> list[tuple[tuple[Node, ...], str]]:
-    """Text blocks outside of aside elements, in page order: path of nodes and text."""
-    out: list[tuple[tuple[Node, ...], str]] = []
+class Place(NamedTuple):
+    """Where a block stands: its element, a hash of the path to it, and what it lies in."""
+
+    node: Node
+    path: int
+    in_header: bool
+    in_main: bool
+
+    def within(self, node: Node) -> Place:
+        return Place(node, zlib.crc32(node.label.encode(), self.path), self.in_header or node.tag == "header", self.in_main or node.tag in MAIN)
+
+
+def blocks(root: Node) -> list[tuple[Place, str]]:
+    """Text blocks outside of aside elements, in page order: place and text."""
+    out: list[tuple[Place, str]] = []
     run: list[str] = []
 
-    def close(path: tuple[Node, ...]) -> None:
+    def close(place: Place) -> None:
         text = " ".join(html.unescape("".join(run)).split())
         run.clear()
         if text:
-            out.append((path, text))
+            out.append((place, text))
 
-    # An explicit stack, as pages may nest deeper than Python calls may.
-    todo = [((root,), iter(root.parts))]
+    # An explicit stack, as pages may nest deeper than Python calls may. Inline
+    # elements belong to the block that they stand in.
+    top = Place(root, 0, False, False)
+    todo = [(top, root, iter(root.parts))]
     while todo:
-        path, parts = todo[-1]
+        block, node, parts = todo[-1]
         part = next(parts, None)
         if part is None:
             todo.pop()
-            if path[-1].tag not in INLINE:
-                close(path)
+            if node.tag not in INLINE:
+                close(block)
         elif type(part) is str:
             run.append(part)
         elif part.tag in INLINE and not part.aside:
-            # Inline elements belong to the block that they stand in.
-            todo.append((path + (part,), iter(part.parts)))
+            todo.append((block, part, iter(part.parts)))
         else:
-            own = next(i for i in range(len(path), 0, -1) if path[i - 1].tag not in INLINE)
-            close(path[:own])
+            close(block)
             if not part.aside and part.tag not in VOID:
-                todo.append((path + (part,), iter(part.parts)))
-    tags = [{node.tag for node in path} for path, _ in out]
-    if all(MAIN.isdisjoint(own) for own in tags):
+                todo.append((block.within(part), part, iter(part.parts)))
+    if not any(place.in_main for place, _ in out):
         return out
     # Beside an article or main element, a header outside of it is the site's.
-    return [block for block, own in zip(out, tags, strict=True) if "header" not in own or not MAIN.isdisjoint(own)]
+    return [(place, text) for place, text in out if place.in_main or not place.in_header]
 
 
 def align(left: Node, right: Node) -> dict[int, int]:
@@ -239,9 +284,8 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 root, numbers = held[1]
                 slots = {node: numbers[pair] for node, pair in align(own, root).items()}
             found = []
-            for path, text in blocks(own):
-                labels = "\n".join(node.label for node in path)
-                found.append({"slot": slots.get(id(path[-1]), -1), "path": zlib.crc32(labels.encode()), "text": text})
+            for place, text in blocks(own):
+                found.append({"slot": slots.get(id(place.node), -1), "path": place.path, "text": text})
             out.append(found)
         keep = [batch.column(name) for name in ("key", "url", "host", "layout")]
         yield pa.RecordBatch.from_arrays([*keep, pa.array(out, kind)], ["key", "url", "host", "layout", "blocks"])
