@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import pytest
 
@@ -121,6 +122,38 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 5
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_benchmark_overlaps_match_brute_force(spark, kind):
+    rng = random.Random(9)
+    items = [words(rng, n) for n in (1, 2, 5, 7, 8, 12, 20, 40, 90)] + [["ab"] * 30]
+    ids = [None if i in (3, 7) else i if kind == "bigint" else f"q{i}" for i in range(len(items))]
+    rows = []
+    for key in range(60):
+        own = list(items[key % len(items)])
+        for _ in range(key % 4 * len(own) // 12):
+            own[rng.randrange(len(own))] = "x"
+        rows.append((key, " ".join(words(rng, rng.randint(0, 9)) + own[: len(own) - key % 3 * 2] + words(rng, 9))))
+    expected = set()
+    for key, text in rows:
+        own = text.split()
+        for name, item in zip(ids, items):
+            best = (0, 0, 0)
+            for shift in range(1 - len(item), len(own)):
+                same = [own[i + shift] == item[i] if 0 <= i + shift < len(own) else None for i in range(len(item))]
+                for i in range(len(item)):
+                    for j in range(i + min(20, len(item)), len(item) + 1):
+                        if None not in (same[i], same[j - 1]) and 5 * sum(same[i:j]) >= 4 * (j - i):
+                            best = max(best, (j - i, sum(same[i:j]), -i - shift))
+            if best[0] and (len(item) >= 8 or best[0] == best[1]):
+                expected.add((key, name, -best[2], *best[:2]))
+    benchmark = spark.createDataFrame([(name, " ".join(item)) for name, item in zip(ids, items)], f"item_id {kind}, text string")
+    found = decontamination.benchmark_overlaps(documents(spark, rows), benchmark).collect()
+    # Where replaced words lie so close that no mask fits between them, a passage may be missed.
+    got = {tuple(r) for r in found}
+    assert got <= expected and len(got) >= 0.97 * len(expected)
+    assert {r for r in expected if r[3] == r[4]} <= got
+
+
 def test_packing_is_whole_tight_and_gapless(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
@@ -274,6 +307,27 @@ def test_main_text_leaves_out_template_and_asides(spark):
     assert found[90] == "T One Two" and found[91] == ""
 
 
+def test_state_classes_and_wrappers_dont_hide_articles():
+    pages = {
+        '<body class="page with-sidebar"><article class="post comments-open"><p>Text</article><div class="site-footer">no</div>': "Text",
+        '<body><main class="no-sidebar"><p>Text</main><section class="comments"><article>no</article></section>': "Text",
+        '<div class="widget"><article>Text</article></div><div class="widget">no</div>': "Text",
+        '<p title="never ends>Text</p>': "Text",
+        "a < b <b>c</b> d": "a < b c d",
+        "x <a y": "x <a y",
+    }
+    assert {page: " ".join(text for _, text in html_text.blocks(html_text.parse(page))) for page in pages} == pages
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<div></x>", "<!", "<p '", "<b><p \"x", "t", "<"])
+def test_broken_pages_take_linear_time(part):
+    page = "Text" + part * (1_000_000 // len(part))
+    began = time.monotonic()
+    assert html_text.blocks(html_text.parse(page))[0][1].startswith("Text")
+    assert html_text.blocks(html_text.parse(page + ">"))[0][1].startswith("Text")
+    assert time.monotonic() - began < 20
+
+
 def main_texts(spark, rows):
     return {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
 

@@ -47,12 +47,11 @@ class Rule(NamedTuple):
     percent: int = 80
 
 
-def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
+def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The sorted distinct shingle hashes of each text, a few texts at a time, with the place of the first."""
     for chunk in words.chunks(texts):
         found, bounds = words.shingles(words.words(chunk), size)
-        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
-            yield np.unique(found[begin:end])
+        yield chunk.first, [np.unique(found[begin:end]) for begin, end in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def shingle_levels(docs: DataFrame, text: str, size: int) -> np.ndarray:
@@ -61,8 +60,9 @@ def shingle_levels(docs: DataFrame, text: str, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counters = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
-            for own in _sets(batch.column(0), size):
-                np.add.at(counters, own >> np.uint64(64 - COUNTER_BITS), np.uint32(1))
+            for _, sets in _sets(batch.column(0), size):
+                for own in sets:
+                    np.add.at(counters, own >> np.uint64(64 - COUNTER_BITS), np.uint32(1))
         return counters
 
     def magnitude(counts: np.ndarray) -> np.ndarray:
@@ -86,28 +86,25 @@ def signatures(docs: DataFrame, key: str, text: str, rule: Rule) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            sizes, prints, prefixes = [], [], []
-            for own in _sets(batch.column(1), size):
-                n = len(own)
-                sizes.append(n)
-                prints.append(_fingerprint(own))
-                if n:
-                    order = np.lexsort((own, levels[own >> np.uint64(64 - COUNTER_BITS)]))
-                    own = own[order[: n + percent * n // -100 + 1]]
-                prefixes.append(own.view(np.int64))
-            bounds = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
-            flat = np.concatenate(prefixes) if prefixes else np.empty(0, np.int64)
-            columns = [
-                pa.array(np.arange(row, row + len(sizes))),
-                batch.column(0),
-                batch.column(2),
-                pa.array(sizes, pa.int64()),
-                pa.array([a for a, _ in prints], pa.int64()),
-                pa.array([b for _, b in prints], pa.int64()),
-                pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
-            ]
-            row += len(sizes)
-            yield pa.RecordBatch.from_arrays(columns, ["row", "key", "text_hash", "n", "print_a", "print_b", "prefix"])
+            for first, sets in _sets(batch.column(1), size):
+                prints, prefixes = [_fingerprint(own) for own in sets], []
+                for own in sets:
+                    if n := len(own):
+                        order = np.lexsort((own, levels[own >> np.uint64(64 - COUNTER_BITS)]))
+                        own = own[order[: n + percent * n // -100 + 1]]
+                    prefixes.append(own.view(np.int64))
+                bounds = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
+                columns = [
+                    pa.array(np.arange(row, row + len(sets))),
+                    batch.column(0).slice(first, len(sets)),
+                    batch.column(2).slice(first, len(sets)),
+                    pa.array([len(own) for own in sets], pa.int64()),
+                    pa.array([a for a, _ in prints], pa.int64()),
+                    pa.array([b for _, b in prints], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(prefixes))),
+                ]
+                row += len(sets)
+                yield pa.RecordBatch.from_arrays(columns, ["row", "key", "text_hash", "n", "print_a", "print_b", "prefix"])
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"row long, key {kind}, text_hash long, n long, print_a long, print_b long, prefix array<long>"
@@ -129,14 +126,14 @@ def _node_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, size: int
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = list(_sets(batch.column(0), size))
-            prints = [_fingerprint(x) for x in own]
-            columns = [
-                pa.array([a for a, _ in prints], pa.int64()),
-                pa.array([b for _, b in prints], pa.int64()),
-                pa.array([x.tobytes() for x in own], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["print_a", "print_b", "shingles"])
+            for _, own in _sets(batch.column(0), size):
+                prints = [_fingerprint(x) for x in own]
+                columns = [
+                    pa.array([a for a, _ in prints], pa.int64()),
+                    pa.array([b for _, b in prints], pa.int64()),
+                    pa.array([x.tobytes() for x in own], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["print_a", "print_b", "shingles"])
 
     maybe = asked_for(nodes.select(F.xxhash64("key")), FILTER_BITS)
     wanted = nodes.select(F.col("key").alias("wanted")).distinct()

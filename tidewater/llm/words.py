@@ -2,7 +2,7 @@
 
 The functions work on the UTF-8 bytes of a column. A word is a run of bytes that
 a 256-entry table marks as word bytes; its 64-bit hash is a polynomial in those
-bytes, mixed at the end. Texts are taken in chunks of a few megabytes, so memory
+bytes, mixed at the end. Texts are taken in chunks of half a megabyte, so memory
 stays bounded whatever the batch holds; a text is never cut.
 """
 
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x100000001B3)
 
