@@ -74,6 +74,8 @@ def chunks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = CHUNK_BYTES) -> I
         begin, end = offsets[first], offsets[last]
         yield Chunk(first, data[begin:end], offsets[first : last + 1] - begin)
         first = last
+    # Workers live on between tasks; what they hold idle is missing elsewhere.
+    pa.default_memory_pool().release_unused()
 
 
 def words(chunk: Chunk, values: np.ndarray = SPACED) -> Words:
