@@ -96,6 +96,17 @@ def valid_values(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
     return out.filter(F.col("value_num").isNotNull()).drop("value")
 
 
+def exact_mean(value: Column) -> Column:
+    """Mean of a double column that doesn't depend on the order of the rows.
+
+    Values are added up as decimals with 12 places, so means that are equal in
+    exact arithmetic are equal; groups with values of 10^12 or more are added
+    up as doubles.
+    """
+    decimal = F.avg(value.try_cast("decimal(26,12)")).cast("double")
+    return F.when(F.max(F.abs(value)) < 1e12, decimal).otherwise(F.avg(value))
+
+
 def hourly_metric_stats(raw: DataFrame) -> DataFrame:
     """Count, min, max and mean of valid values per device, metric and UTC hour."""
     valid = valid_values(raw, ["device_id", "metric", "reading_ts"])

@@ -31,19 +31,15 @@ def spearman_value(pairs: DataFrame, x: str, y: str) -> float | None:
     return None if value != value else value
 
 
-# Decimal places kept when ranking. Means computed in a different summation
-# order differ in the last bits; rounding keeps values that are equal in exact
-# arithmetic tied, so they get the same average rank.
-RANK_DECIMALS = 9
-
-
 def pearson_spearman(pairs: DataFrame, x: str, y: str) -> DataFrame:
-    """One row: number of pairs, Pearson and Spearman correlation of ``x`` and ``y``."""
+    """One row: number of pairs, Pearson and Spearman correlation of ``x`` and ``y``.
+
+    Values are ranked as they are: only equal ones tie.
+    """
     pairs = pairs.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     head = pairs.agg(F.count(F.lit(1)).alias("n"), pearson_expr("x", "y").alias("pearson")).head()
     n, pearson = int(head["n"]), head["pearson"]
-    rounded = pairs.select(F.round("x", RANK_DECIMALS).alias("x"), F.round("y", RANK_DECIMALS).alias("y"))
-    spearman = spearman_value(rounded, "x", "y") if pearson is not None else None
+    spearman = spearman_value(pairs, "x", "y") if pearson is not None else None
     spark = pairs.sparkSession
     return spark.createDataFrame(
         [(n, pearson, spearman)], "n_pairs bigint, pearson double, spearman double"

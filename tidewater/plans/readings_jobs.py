@@ -14,9 +14,9 @@ import posixpath
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.parsing import device_key
+from tidewater.functions.parsing import device_key, utc_day, utc_hour_start
 from tidewater.operators import readings as ops
-from tidewater.operators import sensor_stats
+from tidewater.operators import quantiles, sensor_stats
 from tidewater.session import read_table, run_folder
 
 # SQL building blocks shared by the equivalent SQL statements below.
@@ -338,14 +338,11 @@ def correlation_pearson_spearman(spark: SparkSession, data_dir: str) -> DataFram
     """Pearson and Spearman correlation of hourly mean temperature and humidity."""
     from tidewater.operators.stats import pearson_spearman
 
-    hourly = ops.hourly_metric_stats(read_table(spark, data_dir, "readings"))
+    values = ops.valid_values(read_table(spark, data_dir, "readings"), ["device_id", "metric", "reading_ts"])
     pairs = (
-        hourly.filter(F.col("metric").isin("t", "hn"))
-        .groupBy("device_id", "hour_start")
-        .agg(
-            F.max(F.when(F.col("metric") == "t", F.col("mean_value"))).alias("x"),
-            F.max(F.when(F.col("metric") == "hn", F.col("mean_value"))).alias("y"),
-        )
+        values.filter(F.col("metric").isin("t", "hn"))
+        .groupBy("device_id", utc_hour_start("reading_ts").alias("hour_start"))
+        .agg(*(ops.exact_mean(F.when(F.col("metric") == metric, F.col("value_num"))).alias(name) for metric, name in (("t", "x"), ("hn", "y"))))
         .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     )
     # Both coefficients read the pairs; storing them once keeps the readings
@@ -366,7 +363,7 @@ p AS (
   FROM r WHERE v IS NOT NULL AND metric IN ('t', 'hn') GROUP BY ALL
   HAVING x IS NOT NULL AND y IS NOT NULL
 ),
-q AS (SELECT x, y, round(x, 9) AS qx, round(y, 9) AS qy FROM p),
+q AS (SELECT x, y, round(x, 12) AS qx, round(y, 12) AS qy FROM p),
 rk AS (SELECT x, y, rank() OVER (ORDER BY qx) + (count(*) OVER (PARTITION BY qx) - 1) / 2.0 AS rx,
               rank() OVER (ORDER BY qy) + (count(*) OVER (PARTITION BY qy) - 1) / 2.0 AS ry FROM q)
 SELECT count(*) AS n_pairs,
@@ -378,6 +375,18 @@ FROM rk
 """
 
 
+def reading_percentiles_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 99th percentile per device, metric and week (from Sunday), merged from stored daily summaries."""
+    values = ops.valid_values(read_table(spark, data_dir, "readings"), ["device_id", "metric", "reading_ts"])
+    daily = quantiles.daily_summaries(values.withColumn("day", utc_day("reading_ts")), ["device_id", "metric"], "day", "value_num")
+    path = posixpath.join(run_folder(spark, "reading_percentiles"), "daily")
+    daily.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    day = F.to_date(F.col("day").cast("string"), "yyyyMMdd")
+    week = F.date_format(F.date_sub(day, F.dayofweek(day) - 1), "yyyyMMdd").cast("int")
+    stored = spark.read.schema(daily.schema).parquet(path)
+    return quantiles.quantiles(stored, ["device_id", "metric", week.alias("week_start")], {"median": 0.5, "p99": 0.99})
+
+
 # --------------------------------------------------------------------------
 # Registry snapshots
 # --------------------------------------------------------------------------

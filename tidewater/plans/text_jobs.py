@@ -9,12 +9,13 @@ each file in one task because a file is one unit of output.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import strip_ws
-from tidewater.operators import relational
+from tidewater.operators import log_entries, relational
 from tidewater.session import read_table, run_folder
 from tidewater.sources import files
 
@@ -213,3 +214,20 @@ WITH f AS (
 o AS (SELECT *, first_value(file_path) OVER (PARTITION BY content ORDER BY time NULLS FIRST, file_path) AS original_path FROM f)
 SELECT file_path, original_path, n_lines FROM o WHERE file_path <> original_path
 """
+
+
+def spool_log_entries(spark: SparkSession, data_dir: str, starts: Callable[[str], bool] = log_entries.not_indented) -> DataFrame:
+    """Entries of the spooled files that span several lines, one row each."""
+    return log_entries.log_entries(read_table(spark, data_dir, "spool_lines"), starts)
+
+
+SPOOL_LOG_ENTRIES_SQL = """
+WITH l AS (
+  SELECT file_path, line_no, line, line_no = min(line_no) OVER (PARTITION BY file_path)
+         OR NOT (line = '' OR starts_with(line, ' ') OR starts_with(line, chr(9))) AS starts
+  FROM spool_lines
+),
+e AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY file_path ORDER BY line_no) AS entry_no FROM l)
+SELECT file_path, min(line_no) AS first_line_no, count(*) AS n_lines, string_agg(line, chr(10) ORDER BY line_no) AS entry
+FROM e GROUP BY file_path, entry_no
+"""
