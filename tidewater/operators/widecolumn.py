@@ -208,6 +208,31 @@ def replay_mutations(ops: DataFrame, schema: WideSchema | None = None) -> DataFr
     return _fold_cells(cell_ops, schema.max_versions)
 
 
+def log_of(
+    ops: DataFrame,
+    keys: DataFrame | None = None,
+    start: str | None = None,
+    stop: str | None = None,
+    family: str | None = None,
+    qualifiers: list[str] | None = None,
+) -> DataFrame:
+    """The part of a mutation log that decides the cells asked for; replay it instead of the whole log.
+
+    Operations on other rows, families and columns go, while deletes of whole rows
+    and families, which name no column, stay. Rows are given by ``keys`` (their
+    ``row_key``) or from ``start`` up to, not including, ``stop``.
+    """
+    if start is not None:
+        ops = ops.filter(F.col("row_key") >= start)
+    if stop is not None:
+        ops = ops.filter(F.col("row_key") < stop)
+    if family is not None:
+        ops = ops.filter(F.col("family").isNull() | (F.col("family") == family))
+    if qualifiers is not None:
+        ops = ops.filter(F.col("qualifier").isNull() | F.col("qualifier").isin(qualifiers))
+    return ops if keys is None else rows_with_keys(ops, keys)
+
+
 def to_cells(df: DataFrame, key: str, families: dict[str, list[str]], ts, order: str | None = None) -> DataFrame:
     """Cells of a wide table from an ordinary one: one cell per non-null value.
 

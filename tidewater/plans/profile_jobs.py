@@ -102,10 +102,13 @@ QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY ts DESC) = 1
 METRIC_QUALIFIERS = ["t", "hn", "wl", "wp"]
 
 
-def replay_profile(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, wide.WideSchema, str]:
-    """Replay the mutation log, persist the table, and return it read back."""
+def replay_profile(spark: SparkSession, data_dir: str, job: str, **part) -> tuple[DataFrame, wide.WideSchema, str]:
+    """Replay the mutation log, persist the table, and return it read back.
+
+    ``part`` says which cells are asked for (see ``log_of``); only their operations are replayed.
+    """
     path = posixpath.join(run_folder(spark, job), "device_profile")
-    versions = wide.replay_mutations(read_table(spark, data_dir, "cell_ops"), PROFILE_SCHEMA)
+    versions = wide.replay_mutations(wide.log_of(read_table(spark, data_dir, "cell_ops"), **part), PROFILE_SCHEMA)
     wide.write_table(versions, path, PROFILE_SCHEMA)
     cells, schema = wide.read_table(spark, path)
     return cells, schema, path
@@ -130,21 +133,24 @@ def wide_scan_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_get_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest cells of every profile row whose device has a fault report."""
-    cells, _, _ = replay_profile(spark, data_dir, "wide_get_rows")
-    return wide.get_rows(cells, report_device_keys(spark, data_dir))
+    keys = report_device_keys(spark, data_dir)
+    cells, _, _ = replay_profile(spark, data_dir, "wide_get_rows", keys=keys)
+    return wide.get_rows(cells, keys)
 
 
 def wide_get_family(spark: SparkSession, data_dir: str, family: str = "info") -> DataFrame:
     """Latest cells of one family for rows whose device has a fault report."""
-    cells, _, _ = replay_profile(spark, data_dir, "wide_get_family")
-    got = wide.get_family(cells, report_device_keys(spark, data_dir), family)
+    keys = report_device_keys(spark, data_dir)
+    cells, _, _ = replay_profile(spark, data_dir, "wide_get_family", keys=keys, family=family)
+    got = wide.get_family(cells, keys, family)
     return got.select("row_key", "qualifier", "ts", "value")
 
 
 def wide_get_column(spark: SparkSession, data_dir: str, family: str = "metric", qualifier: str = "t") -> DataFrame:
     """Latest temperature cell for rows whose device has a fault report."""
-    cells, _, _ = replay_profile(spark, data_dir, "wide_get_column")
-    got = wide.get_column(cells, report_device_keys(spark, data_dir), family, qualifier)
+    keys = report_device_keys(spark, data_dir)
+    cells, _, _ = replay_profile(spark, data_dir, "wide_get_column", keys=keys, family=family, qualifiers=[qualifier])
+    got = wide.get_column(cells, keys, family, qualifier)
     return got.select("row_key", "ts", "value")
 
 
@@ -152,8 +158,9 @@ def wide_get_versions(
     spark: SparkSession, data_dir: str, family: str = "metric", qualifier: str = "t", n: int = 3
 ) -> DataFrame:
     """Up to the newest ``n`` temperature versions for rows whose device has a fault report."""
-    cells, _, _ = replay_profile(spark, data_dir, "wide_get_versions")
-    got = wide.get_versions(cells, report_device_keys(spark, data_dir), family, qualifier, n)
+    keys = report_device_keys(spark, data_dir)
+    cells, _, _ = replay_profile(spark, data_dir, "wide_get_versions", keys=keys, family=family, qualifiers=[qualifier])
+    got = wide.get_versions(cells, keys, family, qualifier, n)
     return got.select("row_key", "version", "ts", "value")
 
 
@@ -163,13 +170,13 @@ SCAN_STOP = "8"
 
 def wide_scan_range(spark: SparkSession, data_dir: str, start: str = SCAN_START, stop: str = SCAN_STOP) -> DataFrame:
     """Latest cells of profile rows in the half-open key range ``[start, stop)``."""
-    cells, _, _ = replay_profile(spark, data_dir, "wide_scan_range")
+    cells, _, _ = replay_profile(spark, data_dir, "wide_scan_range", start=start, stop=stop)
     return wide.scan_range(cells, start, stop)
 
 
 def wide_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric family as a table: one column per known qualifier."""
-    cells, _, _ = replay_profile(spark, data_dir, "wide_to_table")
+    cells, _, _ = replay_profile(spark, data_dir, "wide_to_table", family="metric", qualifiers=METRIC_QUALIFIERS)
     return wide.to_table(cells, "metric", METRIC_QUALIFIERS)
 
 
@@ -191,7 +198,7 @@ def wide_delete_latest_column(
     spark: SparkSession, data_dir: str, family: str = "metric", qualifier: str = "t"
 ) -> DataFrame:
     """Delete the newest temperature version of rows with fault reports; newest remaining per row."""
-    cells, schema, path = replay_profile(spark, data_dir, "wide_delete_latest_column")
+    cells, schema, path = replay_profile(spark, data_dir, "wide_delete_latest_column", family=family, qualifiers=[qualifier])
     after = wide.delete_latest(cells, report_device_keys(spark, data_dir), family, qualifier)
     after_path = path + "_after_delete"
     wide.write_table(after, after_path, schema)
