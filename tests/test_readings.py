@@ -80,3 +80,19 @@ def test_time_helpers_ignore_session_time_zone(spark):
     expected = [m.replace(minute=0, second=0).astimezone().replace(tzinfo=None) for m in moments]
     assert hours == expected
     assert [r.late for r in rows] == [90, 90] and [r.early for r in rows] == [-91, -91]
+
+
+def test_month_bounds_reach_the_scan(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from tidewater.operators.readings import in_month
+
+    utc = dt.timezone.utc
+    moments = [dt.datetime(2025, 12, 1, tzinfo=utc), dt.datetime(2025, 12, 31, 23, 59, 59, 999999, tzinfo=utc), dt.datetime(2026, 1, 1, tzinfo=utc)]
+    path = os.path.join(tempfile.mkdtemp(prefix="tidewater-run-"), "readings")
+    spark.createDataFrame([(i, m) for i, m in enumerate(moments)], "i int, reading_ts timestamp").write.parquet(path)
+    december = in_month(spark.read.parquet(path), 202512)
+    assert sorted(r.i for r in december.collect()) == [0, 1]
+    assert "GreaterThanOrEqual(reading_ts" in december._jdf.queryExecution().executedPlan().toString()

@@ -9,9 +9,10 @@ device sends a large share of all rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import (
@@ -37,6 +38,13 @@ def distinct_readings(raw: DataFrame, columns: Iterable[str] | None = None) -> D
     return raw.select(*cols).distinct()
 
 
+def in_month(raw: DataFrame, month: int) -> DataFrame:
+    """Readings measured in one UTC month (``yyyyMM``), as bounds that the scan can use to skip data."""
+    year, number = divmod(month, 100)
+    first, after = (dt.datetime(year + n // 12, n % 12 + 1, 1, tzinfo=dt.timezone.utc) for n in (number - 1, number))
+    return raw.filter((F.col("reading_ts") >= F.lit(first)) & (F.col("reading_ts") < F.lit(after)))
+
+
 def with_clean_fields(df: DataFrame) -> DataFrame:
     """Normalise the device id and parse the value of distinct readings."""
     out = df

@@ -43,7 +43,8 @@ def write_clean_readings(clean: DataFrame, folder: str) -> str:
     """
     path = posixpath.join(folder, "readings_clean")
     out = clean.withColumn("raw_value", F.when(~F.col("value_ok"), F.col("raw_value")))
-    out.write.mode("overwrite").partitionBy("day").parquet(path)
+    # Rows of a day meet in few tasks first, or every task would write a file for every day.
+    out.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
     return path
 
 
@@ -240,12 +241,12 @@ def sensor_range_report(
 ) -> DataFrame:
     """Temperature range and count per device of one type and day, by key-range scan.
 
-    Builds the statistics cells, writes them sorted by row key, and reads back
+    Builds the month's statistics cells, writes them sorted by row key, and reads back
     only the key range of the requested type and day.
     """
     folder = run_folder(spark, "sensor_range_report")
     path = sensor_stats.cells_path(folder)
-    cells = sensor_stats.sensor_statistics_cells(read_table(spark, data_dir, "readings"))
+    cells = sensor_stats.sensor_statistics_cells(ops.in_month(read_table(spark, data_dir, "readings"), day // 100))
     sensor_stats.write_monthly_cells(cells, path)
     start, stop = sensor_stats.key_bounds(device_type, day)
     table_name = f"sensor_statistics_{day // 100}"
@@ -276,7 +277,7 @@ def sensor_month_report(spark: SparkSession, data_dir: str, month: int = 202603)
     """
     folder = run_folder(spark, "sensor_month_report")
     path = sensor_stats.cells_path(folder)
-    cells = sensor_stats.sensor_statistics_cells(read_table(spark, data_dir, "readings"))
+    cells = sensor_stats.sensor_statistics_cells(ops.in_month(read_table(spark, data_dir, "readings"), month))
     sensor_stats.write_monthly_cells(cells, path)
     month_cells = spark.read.parquet(path).filter(F.col("table_name") == f"sensor_statistics_{month}")
     return sensor_stats.range_report(month_cells.drop("table_name"))
@@ -302,7 +303,7 @@ def sensor_statistics_table(spark: SparkSession, data_dir: str, month: int = 202
     """One month's statistics cells decoded into a typed table, one row per row key."""
     folder = run_folder(spark, "sensor_statistics_table")
     path = sensor_stats.cells_path(folder)
-    cells = sensor_stats.sensor_statistics_cells(read_table(spark, data_dir, "readings"))
+    cells = sensor_stats.sensor_statistics_cells(ops.in_month(read_table(spark, data_dir, "readings"), month))
     sensor_stats.write_monthly_cells(cells, path)
     month_cells = spark.read.parquet(path).filter(F.col("table_name") == f"sensor_statistics_{month}")
     return sensor_stats.statistics_table(month_cells)
