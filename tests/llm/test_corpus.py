@@ -286,6 +286,30 @@ copies or substantial portions of the Software.""",
     assert {r.doc_id: r.licences for r in license_scan.scan(documents(spark, rows)).collect()} == expected
 
 
+def test_every_licence_has_its_statement_and_no_near_miss(spark):
+    names = {licence: name for name, licence in license_scan.STATED.items()}
+    rows, expected = [], {}
+    for licence, name in names.items():
+        for text, found in (
+            (f"Some words.\nThis project is licensed under the {name.title()}.\nMore", [licence]),
+            (f"# SPDX-License-Identifier: {licence}\nimport x", [licence]),
+            (f"We compared the {name} with others.", []),
+            (f"It is not licensed under the {name}.", []),
+            (f"Licensed under the {name} of another planet.", []),
+        ):
+            expected[len(rows)] = found
+            rows.append((len(rows), text))
+    for kind, version, licence in (("Lesser ", "2.1", "LGPL-2.1-or-later"), ("Affero ", "3", "AGPL-3.0-or-later")):
+        expected[len(rows)] = [licence]
+        rows.append((len(rows), f"""This library is free software; you can redistribute it and/or modify it under the terms of the GNU {kind}General Public
+License as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.
+
+This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""))
+    found = {r.doc_id: r.licences for r in license_scan.scan(documents(spark, rows)).collect()}
+    assert {rows[i][1]: own for i, own in found.items() if own != expected[i]} == {}
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a.org/1", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://a.org/3", None), (4, "x", "y" * 3_000_000), (None, "u", "z\r\n\r\nz")]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
