@@ -103,7 +103,7 @@ def test_word2vec_mean_law(spark, sf_small):
     folder = max(runs, key=os.path.getmtime)
     words = {r.word: r.vector.toArray() for r in spark.read.parquet(folder).collect()}
     reports = jobs.read_table(spark, sf_small, "fault_reports").filter(F.col("report_text").isNotNull())
-    tokens = reports.select("report_id", jobs.space_tokens("report_text").alias("t")).collect()
+    tokens = reports.select("report_id", F.split("report_text", " ", -1).alias("t")).collect()
     for r in tokens:
         v = np.array(out[r.report_id])
         assert len(v) == 3 and np.isfinite(v).all()
