@@ -166,6 +166,10 @@ def _left(texts: pa.Array, places: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(lost, pa.int32())], ["text", "lost"])
 
 
+# Else a filter on the result would work every text out a second time.
+_left = _left.asNondeterministic()
+
+
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
     """``docs`` without the passages that occurred before.
 
