@@ -31,7 +31,7 @@ from pyspark.sql.types import LongType
 from tidewater.llm import words
 from tidewater.llm.common import free_name, stored
 from tidewater.llm.components import components
-from tidewater.llm.sums import asked_for, summed
+from tidewater.llm.sums import asked_for, known, marked, summed
 
 #: 2 to this power counters hold the shingle counts that set the order.
 COUNTER_BITS = 22
@@ -122,11 +122,18 @@ def _buckets(signed: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _node_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, size: int) -> DataFrame:
-    """The whole shingle set of every node, made again from the text of one of its documents."""
+    """The whole shingle set of every node, made again from the text of one of its documents.
+
+    Texts aren't shuffled to find those asked for: a few strangers that pass the
+    filter only cost their sets, which no node's fingerprint then meets.
+    """
+    marks = marked(nodes.select(F.xxhash64("key")), FILTER_BITS)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, own in _sets(batch.column(0), size):
+            # Filtering here, not in a function of its own, halves the Python workers of the stage.
+            asked = batch.column(0).filter(pa.array(known(marks, batch.column(1).to_numpy(zero_copy_only=False))))
+            for _, own in _sets(asked, size):
                 prints = [_fingerprint(x) for x in own]
                 columns = [
                     pa.array([a for a, _ in prints], pa.int64()),
@@ -135,11 +142,8 @@ def _node_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, size: int
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["print_a", "print_b", "shingles"])
 
-    maybe = asked_for(nodes.select(F.xxhash64("key")), FILTER_BITS)
-    wanted = nodes.select(F.col("key").alias("wanted")).distinct()
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(maybe(F.xxhash64("key")))
-    rows = rows.join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    found = rows.mapInArrow(sets, "print_a long, print_b long, shingles binary").dropDuplicates(["print_a", "print_b"])
+    found = docs.select(text, F.xxhash64(key)).mapInArrow(sets, "print_a long, print_b long, shingles binary")
+    found = found.dropDuplicates(["print_a", "print_b"])
     return nodes.select("node", "print_a", "print_b").join(found, ["print_a", "print_b"]).select("node", "shingles")
 
 
