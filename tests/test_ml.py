@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import check_against_sql, duckdb_over
+from tidewater.operators import ml
 from tidewater.plans import ml_jobs as jobs
 
 SQL_CASES = [
@@ -109,3 +110,17 @@ def test_word2vec_mean_law(spark, sf_small):
         assert len(v) == 3 and np.isfinite(v).all()
         expected = np.mean([words[w] for w in r.t], axis=0) if r.t else np.zeros(3)
         assert np.allclose(v, expected, rtol=1e-6, atol=1e-7)
+
+
+def test_indicator_vectors_hold_no_names(spark):
+    seen = [("A", "x"), ("A", None), ("", "x")]
+    rows = spark.createDataFrame([*seen, ("new", "x"), (None, None)], "device string, site string")
+    places = ml.number_values(spark.createDataFrame(seen, rows.schema), ["device", "site"]).persist()
+    at = {(r.name, r.value): r.place for r in places.collect()}
+    assert sorted(at) == [("device", ""), ("device", "A"), ("site", "x")] and sorted(at.values()) == [0, 1, 2]
+    found = ml.indicator_features(rows, ["device", "site"], places)
+    # Names in the schema would go to every task of a fit.
+    assert found.schema["features"].metadata == {}
+    for r in found.collect():
+        flags = {at[pair] for pair in (("device", r.device), ("site", r.site)) if pair in at}
+        assert r.features.size == 3 and set(r.features.indices.tolist()) == flags and set(r.features.values) <= {1.0}

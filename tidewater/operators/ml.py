@@ -12,8 +12,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, StringIndexer, Tokenizer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, Tokenizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,15 +121,26 @@ def word2vec(tokens: str, size: int, min_count: int, seed: int, partitions: int)
     )
 
 
-def indicator_features(columns: list[str]) -> list:
-    """Stages that turn each value of text columns into a 0/1 feature of one sparse vector.
+def number_values(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct values of text columns, each with a place of its own from 0: ``(name, value, place)``.
 
-    Only values seen in training have a feature; null and new ones set none.
+    Nulls have no place.
     """
-    indexed, encoded = [f"{c}_index" for c in columns], [f"{c}_flags" for c in columns]
-    return [
-        StringIndexer(inputCols=columns, outputCols=indexed, handleInvalid="keep"),
-        # The last category holds the unseen values; dropping it leaves them without a flag.
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True),
-        VectorAssembler(inputCols=encoded, outputCol="features"),
-    ]
+    pairs = F.create_map(*[x for c in columns for x in (F.lit(c), F.col(c))])
+    values = rows.select(F.explode(pairs).alias("name", "value")).where("value IS NOT NULL").distinct()
+    return values.rdd.zipWithIndex().map(lambda row: (*row[0], row[1])).toDF("name string, value string, place long")
+
+
+def indicator_features(rows: DataFrame, columns: list[str], places: DataFrame) -> DataFrame:
+    """Adds ``features``, a sparse vector with a 1 at the place of each column's value.
+
+    Null and values without a place in ``number_values`` set none. The values stay in
+    tables: neither a model nor the schema holds their names, however many there are.
+    """
+    width = max(1, places.count())
+    for c in columns:
+        own = places.where(F.col("name") == c).select(F.col("value").alias(c), F.col("place").alias(f"{c}_place"))
+        rows = rows.join(own, c, "left")
+    found = [f"{c}_place" for c in columns]
+    vector = F.udf(lambda at: Vectors.sparse(width, at, [1.0] * len(at)), VectorUDT())
+    return rows.withColumn("features", vector(F.array_sort(F.array_compact(F.array(*found))))).drop(*found)
