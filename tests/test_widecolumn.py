@@ -264,10 +264,13 @@ def test_replay_keeps_exact_times_and_the_first_operation(spark):
 def test_log_is_filtered_in_the_scan_and_wipes_stay(spark, sf_small):
     from tidewater.session import read_table
 
+    # Plans cut long lists of pushed filters off otherwise.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     ops = read_table(spark, sf_small, "cell_ops")
     keys = spark.createDataFrame([(r.row_key,) for r in ops.select("row_key").distinct().limit(3).collect()], "row_key string")
     part = wide.log_of(ops, keys, start="0", family="metric", qualifiers=["t"])
     pushed = part._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(row_key,0)" in pushed and "Or(IsNull(family)" in pushed and "Or(IsNull(qualifier)" in pushed
     kinds = {r.op for r in wide.log_of(ops, family="metric", qualifiers=["t"]).select("op").distinct().collect()}
     assert kinds == {"put", "delete_column", "delete_family", "delete_row"}
