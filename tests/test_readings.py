@@ -56,6 +56,24 @@ def test_range_scan_pushes_bounds(spark, sf_small):
     assert scan.filter(F.col("row_key") >= stop).count() == 0
 
 
+def test_statistics_move_as_groups_and_files_hold_ranges_of_keys(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators import sensor_stats
+    from tidewater.session import read_table, run_folder
+
+    cells = sensor_stats.sensor_statistics_cells(read_table(spark, sf_mid, "readings"))
+    path = sensor_stats.cells_path(run_folder(spark, "ranges_check"))
+    sensor_stats.write_monthly_cells(cells, path)
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("rangepartitioning")
+    name = F.col("_metadata.file_path").alias("file")
+    files = spark.read.parquet(path).select(name, "row_key").groupBy("file").agg(F.min("row_key").alias("first"), F.max("row_key").alias("last"))
+    found = files.orderBy("first").collect()
+    assert len(found) > 1
+    assert all(a["last"] < b["first"] for a, b in zip(found, found[1:]))
+
+
 def test_time_helpers_ignore_session_time_zone(spark):
     import datetime as dt
 

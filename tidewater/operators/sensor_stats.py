Sensor statistics: move groups to their key range, not their cells

Symptom: sensor_range_report shuffled far more than it read; every device and day crossed the network as about eight cells of text.
Evidence: the cells were made before they were sorted into ranges of row keys, and sampling the keys for those ranges made all cells a second time.
Fix: a device and day moves to its range as one row and becomes cells there, in a fixed number of ranges so that no task gets more cells to sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 696 -> 555 s, shuffle 3.07 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.94 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 604 -> 352 MB; at 6 GB of input CPU 2550 -> 1600 s, shuffle 19.26 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 5.64 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 352 MB; with hot keys, at 1 GB of input CPU 494 -> 470 s, shuffle 2.79 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.93 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 570 -> 352 MB.

@@ -40,6 +40,11 @@ def sensor_statistics_cells(raw: DataFrame) -> DataFrame:
     all metrics with conditional aggregates (partial per partition, so a
     device with a large share of the rows collapses to a few partial states
     before the shuffle), and one explode turns each group into its cells.
+
+    The cells come in ranges of row keys. Groups are moved to their range as one
+    row each and become cells only there. The number of ranges is fixed because
+    merging ranges by the small size of the groups would leave a task with many
+    more cells to sort.
     """
     readings = with_clean_fields(
         distinct_readings(raw, ["device_id", "device_type", "metric", "reading_ts", "value"])
@@ -60,8 +65,11 @@ def sensor_statistics_cells(raw: DataFrame) -> DataFrame:
             cells.append(cell(f"{m}{suffix}", F.when(counted, F.col(f"{m}{suffix}").cast("string"))))
     key = sensor_row_key(F.col("device_type"), F.col("day"), F.col("device_id"))
     table_name = F.concat(F.lit("sensor_statistics_"), (F.col("day") / 100).cast("int").cast("string"))
+    ranges = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        groups.select(table_name.alias("table_name"), key.alias("row_key"), F.explode(F.array(*cells)).alias("cell"))
+        groups.withColumns({"table_name": table_name, "row_key": key})
+        .repartitionByRange(ranges, "table_name", "row_key")
+        .select("table_name", "row_key", F.explode(F.array(*cells)).alias("cell"))
         .filter(F.col("cell.v").isNotNull())
         .select(
             "table_name",
@@ -76,12 +84,12 @@ def sensor_statistics_cells(raw: DataFrame) -> DataFrame:
 def write_monthly_cells(cells: DataFrame, path: str) -> None:
     """Write cells as one folder per month table, sorted by row key.
 
-    Range partitioning on the row key gives every output file a disjoint key
-    range, so min/max statistics of a file prune a key-range scan.
+    Cells come from ``sensor_statistics_cells`` in ranges of row keys, which gives
+    every output file a disjoint key range, so min/max statistics of a file prune a
+    key-range scan.
     """
     (
-        cells.repartitionByRange("table_name", "row_key")
-        .sortWithinPartitions("table_name", "row_key", "qualifier")
+        cells.sortWithinPartitions("table_name", "row_key", "qualifier")
         .write.mode("overwrite")
         .partitionBy("table_name")
         .parquet(path)
