@@ -74,6 +74,28 @@ def test_statistics_move_as_groups_and_files_hold_ranges_of_keys(spark, sf_mid):
     assert all(a["last"] < b["first"] for a, b in zip(found, found[1:]))
 
 
+def test_readings_of_a_device_meet_when_copies_are_removed(spark):
+    import datetime as dt
+
+    from tests.compare import assert_same_rows
+    from tidewater.operators import readings, sensor_stats
+
+    at = dt.datetime(2026, 3, 11, 8, tzinfo=dt.timezone.utc)
+    # Made-up readings: copies, an id that repeats with another value or time, and nulls.
+    rows = [(i, f"{i % 7:016X}", "3001", "t", at + dt.timedelta(minutes=i), str(i)) for i in range(300)]
+    rows += rows[:40] + [(5, rows[5][1], "3001", "t", at, "5"), (5, rows[5][1], "3001", "t", at, "5.0")]
+    rows += 2 * [(None, None, None, None, None, None), (6, None, "3001", "t", None, ""), (6, None, "3001", None, at, None)]
+    raw = spark.createDataFrame(
+        rows, "reading_id long, device_id string, device_type string, metric string, reading_ts timestamp, value string"
+    )
+    near = readings.distinct_readings(raw, near=["device_id", "reading_ts"])
+    assert_same_rows([tuple(r) for r in near.collect()], [tuple(r) for r in raw.distinct().collect()], context="near")
+    plan = sensor_stats.sensor_statistics_cells(raw)._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange" in line]
+    # From the last move to the first: groups by row key, groups by hash, readings by device and time.
+    assert [("rangepartitioning" in line, "reading_id" in line) for line in moves] == [(True, False), (False, False), (True, True)]
+
+
 def test_time_helpers_ignore_session_time_zone(spark):
     import datetime as dt
 

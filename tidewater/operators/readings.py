Sensor statistics: bring a device's readings together when copies are removed

Symptom: sensor_statistics_load still shuffled four times what it read.
Evidence: copies were removed after spreading readings by all their columns, so a device and day was spread over the tasks; 3.0 million readings left 1.9 million partial groups for 0.5 million devices and days, and these were shuffled once and read twice.
Fix: readings move in ranges of device and time, which also divide a busy device, and copies are found there by sorting; the readings are scanned once more, to choose the ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 742 -> 638 s, shuffle 3.07 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.21 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 352 MB; at 6 GB of input CPU 3304 -> 1890 s, shuffle 19.26 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 7.72 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 537 -> 352 MB; with hot keys, at 1 GB of input CPU 640 -> 611 s, shuffle 2.79 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.19 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 352 MB.

@@ -26,16 +26,29 @@ from tidewater.functions.parsing import (
 )
 
 
-def distinct_readings(raw: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+def distinct_readings(
+    raw: DataFrame, columns: Iterable[str] | None = None, near: Iterable[str] | None = None
+) -> DataFrame:
     """One row per ``reading_id``, keeping only ``columns`` (all when None).
 
     Copies of a reading are identical, so the distinct projected rows are one
     per reading. Grouping on the projected columns runs as a hash aggregate;
     keeping the first value of text columns per id would need a sort-based
     aggregate over all rows.
+
+    With ``near`` (some of ``columns``), readings close to each other in these
+    columns meet in one task, so that grouping them next moves few rows. Tasks get
+    ranges of even size, which also divide a device with many readings. Copies are
+    then found by sorting: ``distinct`` after such a move would hold all rows of a
+    task in two hash tables.
     """
     cols = list(dict.fromkeys(["reading_id", *(columns or raw.columns)]))
-    return raw.select(*cols).distinct()
+    rows = raw.select(*cols)
+    if near is None:
+        return rows.distinct()
+    copies = Window.partitionBy(*cols).orderBy("reading_id")
+    seen = F.lag(F.lit(True)).over(copies)
+    return rows.repartitionByRange(*near, "reading_id").withColumn("seen", seen).where("seen IS NULL").drop("seen")
 
 
 def in_month(raw: DataFrame, month: int) -> DataFrame:

@@ -37,9 +37,9 @@ def sensor_statistics_cells(raw: DataFrame) -> DataFrame:
     Groups are device type, UTC day and normalised device id. Every group gets
     its ``devid`` cell; each metric with at least one counted value adds
     ``<m>max``, ``<m>min`` and ``<m>count``. One grouped aggregation computes
-    all metrics with conditional aggregates (partial per partition, so a
-    device with a large share of the rows collapses to a few partial states
-    before the shuffle), and one explode turns each group into its cells.
+    all metrics with conditional aggregates, and one explode turns each group into
+    its cells. Readings of a device and day are brought together when copies are
+    removed, so nearly every group is one partial state before the next shuffle.
 
     The cells come in ranges of row keys. Groups are moved to their range as one
     row each and become cells only there. The number of ranges is fixed because
@@ -47,7 +47,9 @@ def sensor_statistics_cells(raw: DataFrame) -> DataFrame:
     more cells to sort.
     """
     readings = with_clean_fields(
-        distinct_readings(raw, ["device_id", "device_type", "metric", "reading_ts", "value"])
+        distinct_readings(
+            raw, ["device_id", "device_type", "metric", "reading_ts", "value"], near=["device_id", "reading_ts"]
+        )
     )
     stats = []
     for m in SENSOR_METRICS:
